@@ -46,13 +46,15 @@ def parse_transactions(df: DataFrame, price: str = "price", quantity: str = "qua
         .when(~q_missing & q_value.isNull(), F.lit("quantity"))
         .when(p_value.isNotNull() & q_value.isNotNull() & revenue.isNull(), F.lit("revenue"))
     )
-    return (
-        df.withColumnRenamed(price, "raw_price")
-        .withColumnRenamed(quantity, "raw_quantity")
-        .withColumn("price", p_value)
-        .withColumn("quantity", q_value)
-        .withColumn("revenue", revenue)
-        .withColumn("failed_column", failed)
+    others = [F.col(c) for c in df.columns if c not in (price, quantity)]
+    return df.select(
+        *others,
+        raw_p.alias("raw_price"),
+        raw_q.alias("raw_quantity"),
+        p_value.alias("price"),
+        q_value.alias("quantity"),
+        revenue.alias("revenue"),
+        failed.alias("failed_column"),
     )
 
 
