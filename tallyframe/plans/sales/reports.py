@@ -238,6 +238,39 @@ def products_bought_together(sales: DataFrame, min_orders: int = 2) -> DataFrame
     )
 
 
+# ------------------------------------------------------- approximate figures
+
+
+def approx_distinct_customers_by_region(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per region (HyperLogLog sketch) with the exact line count.
+
+    Sketches merge map-side, so a region with a very large share of the lines
+    costs one small sketch per task rather than a shuffle of its customer ids.
+    Small counts stay exact (the sketch's list mode); at ``lg_config_k = 14``
+    the relative standard error is about 0.8%.
+    """
+    return sales.groupBy("region").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("approx_customers"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
+def approx_line_revenue_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line revenue per region.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per task; its rank
+    error is at most n / ``accuracy``.
+    """
+    revenue = line_revenue()
+    per_region = sales.groupBy("region").agg(
+        F.count(revenue).alias("n"),
+        F.percentile_approx(revenue, [0.5, 0.9, 0.99], accuracy).alias("q"),
+    )
+    return per_region.select(
+        "region", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
+    )
+
+
 # -------------------------------------------------------------- job wrappers
 
 
@@ -307,3 +340,11 @@ def monthly_revenue_by_region_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def products_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products_bought_together(read_sales(spark, tables_dir))
+
+
+def approx_distinct_customers_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_distinct_customers_by_region(read_sales(spark, tables_dir))
+
+
+def approx_line_revenue_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_line_revenue_quantiles(read_sales(spark, tables_dir))

@@ -38,3 +38,34 @@ def test_report_matches_sql(spark, data_root, dataset, name, job, ordered):
     want_cols, want = duckdb_rows(duckdb_for(tables), load_sql("tallyframe.plans.sales", name))
     assert got_cols == want_cols
     assert_same_rows(got, want, ordered=ordered, label=f"{name}@{dataset}")
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_approx_figures_within_bounds(spark, data_root, dataset):
+    import math
+
+    tables = os.path.join(data_root, dataset)
+    con = duckdb_for(tables)
+    exact = {r[0]: (r[1], r[2]) for r in con.execute(
+        "SELECT region, COUNT(DISTINCT customer_id), COUNT(*) FROM order_lines GROUP BY region").fetchall()}
+    got = {r[0]: (r[1], r[2]) for r in R.approx_distinct_customers_by_region_job(spark, tables).collect()}
+    assert got.keys() == exact.keys()
+    for region, (n_distinct, lines) in exact.items():
+        est, got_lines = got[region]
+        assert got_lines == lines
+        assert est == n_distinct if n_distinct <= 100 else abs(est - n_distinct) <= 0.05 * n_distinct
+    revenues = {}
+    for region, rev in con.execute(
+        "SELECT region, CAST(quantity AS BIGINT) * price FROM order_lines WHERE quantity IS NOT NULL AND price IS NOT NULL"
+    ).fetchall():
+        revenues.setdefault(region, []).append(rev)
+    quantiles = {r[0]: tuple(r[1:]) for r in R.approx_line_revenue_quantiles_job(spark, tables).collect()}
+    for region, row in quantiles.items():
+        vals = sorted(revenues.get(region, []))
+        assert row[0] == len(vals)
+        if not vals:
+            assert row[1:] == (None, None, None)
+            continue
+        for q, answer in zip((0.5, 0.9, 0.99), row[1:]):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == answer]
+            assert ranks and min(abs(r - math.ceil(q * len(vals))) for r in ranks) <= 0.01 * len(vals)
