@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tallyframe.functions.exact import percent_change
 from tallyframe.functions.money import line_revenue
 from tallyframe.functions.rules import customer_segment, trend_label
-from tallyframe.operators.ranking import top_k, with_rank
+from tallyframe.operators.dedup import duplicate_keys_with_times
+from tallyframe.operators.ranking import top_k
 from tallyframe.operators.windows import with_moving_average, with_previous
 from tallyframe.sources.tables import read_table
 
@@ -63,7 +64,12 @@ def sales_record_count(sales: DataFrame) -> DataFrame:
 
 def top_products(sales: DataFrame, k: int = 3) -> DataFrame:
     """Products ranked by revenue (ties share a rank), ranks 1..k, sorted by rank then product."""
-    ranked = top_k(revenue_by_product(sales), "total_revenue", k, name="revenue_rank")
+    return rank_top_products(revenue_by_product(sales), k)
+
+
+def rank_top_products(product_revenue: DataFrame, k: int = 3) -> DataFrame:
+    """:func:`top_products` from per-product totals (``product, total_revenue``)."""
+    ranked = top_k(product_revenue, "total_revenue", k, name="revenue_rank")
     return ranked.select(
         "product", "total_revenue", F.col("revenue_rank").cast("bigint").alias("revenue_rank")
     ).orderBy(F.asc("revenue_rank"), F.asc_nulls_last("product"))
@@ -94,7 +100,12 @@ def _best_customer_per_region(per_customer: DataFrame) -> DataFrame:
 
 def top_customer_per_region(sales: DataFrame) -> DataFrame:
     """Exactly one top customer per region with line count and segment, sorted by region."""
-    best = _best_customer_per_region(revenue_by_customer_region(sales))
+    return pick_top_customers(revenue_by_customer_region(sales))
+
+
+def pick_top_customers(per_customer: DataFrame) -> DataFrame:
+    """:func:`top_customer_per_region` from per-(customer, region) totals and line counts."""
+    best = _best_customer_per_region(per_customer)
     return best.withColumn(
         "customer_segment", customer_segment(F.col("total_revenue"))
     ).orderBy(F.asc_nulls_last("region"))
@@ -118,7 +129,11 @@ def rolling_revenue(sales: DataFrame, rows: int = 7) -> DataFrame:
 
     The window runs over one row per date, so its single partition stays small.
     """
-    daily = daily_revenue(sales)
+    return rolling_from_daily(daily_revenue(sales), rows)
+
+
+def rolling_from_daily(daily: DataFrame, rows: int = 7) -> DataFrame:
+    """:func:`rolling_revenue` from one row per date (``order_date, daily_revenue``)."""
     return with_moving_average(
         daily, "daily_revenue", ["order_date"], rows=rows, name="rolling_7day_avg"
     ).orderBy(F.asc_nulls_last("order_date"))
@@ -135,9 +150,12 @@ def _with_change(df: DataFrame, value: str, previous: str, change: str, percent:
 
 def revenue_trend(sales: DataFrame) -> DataFrame:
     """Each sales day against the previous sales day: change, percent change and trend."""
-    daily = with_previous(
-        daily_revenue(sales), "daily_revenue", ["order_date"], name="previous_day_revenue"
-    )
+    return trend_from_daily(daily_revenue(sales))
+
+
+def trend_from_daily(daily: DataFrame) -> DataFrame:
+    """:func:`revenue_trend` from one row per date (``order_date, daily_revenue``)."""
+    daily = with_previous(daily, "daily_revenue", ["order_date"], name="previous_day_revenue")
     return _with_change(
         daily, "daily_revenue", "previous_day_revenue", "day_over_day_change", "percent_change"
     ).orderBy(F.asc_nulls_last("order_date"))
@@ -271,6 +289,43 @@ def approx_line_revenue_quantiles(sales: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
+# ------------------------------------------------------- audits and loading
+
+
+def sales_duplicate_lines(sales: DataFrame) -> DataFrame:
+    """(order_id, line_no) keys held by several rows: copies, distinct versions, load times."""
+    dups = duplicate_keys_with_times(sales, ["order_id", "line_no"], "loaded_at")
+    return dups.select(
+        "order_id",
+        "line_no",
+        "copies",
+        "versions",
+        F.col("first_t").alias("first_loaded_at"),
+        F.col("last_t").alias("last_loaded_at"),
+    )
+
+
+def table_profile(df: DataFrame) -> DataFrame:
+    """One row per column: position, name, Spark type, and the table's row and column counts.
+
+    The column list comes from the schema; only the row count reads data, as a
+    single global count.
+    """
+    fields = df.schema.fields
+    columns = F.array(
+        *[
+            F.struct(
+                F.lit(i + 1).alias("position"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+            )
+            for i, f in enumerate(fields)
+        ]
+    )
+    counted = df.agg(F.count(F.lit(1)).alias("row_count"))
+    return counted.select(F.inline(columns), "row_count", F.lit(len(fields)).alias("column_count"))
+
+
 # -------------------------------------------------------------- job wrappers
 
 
@@ -348,3 +403,11 @@ def approx_distinct_customers_by_region_job(spark: SparkSession, tables_dir: str
 
 def approx_line_revenue_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_line_revenue_quantiles(read_sales(spark, tables_dir))
+
+
+def sales_duplicate_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_duplicate_lines(read_sales(spark, tables_dir))
+
+
+def table_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_profile(read_sales(spark, tables_dir))

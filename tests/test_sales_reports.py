@@ -3,10 +3,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from compare import assert_same_rows, duckdb_for, duckdb_rows, spark_rows
 
 from tallyframe.plans.oracle import load_sql
 from tallyframe.plans.sales import reports as R
+from tallyframe.plans.sales import tables as T
 
 # (report name, job, ordered output)
 REPORTS = [
@@ -27,6 +29,10 @@ REPORTS = [
     ("segment_counts_by_region", R.segment_counts_by_region_job, True),
     ("monthly_revenue_by_region", R.monthly_revenue_by_region_job, False),
     ("products_bought_together", R.products_bought_together_job, False),
+    ("sales_duplicate_lines", R.sales_duplicate_lines_job, False),
+    ("table_profile", R.table_profile_job, True),
+    ("load_sales_table", T.load_sales_table_job, False),
+    ("analytics_report", T.analytics_report_job, False),
 ]
 
 
@@ -69,3 +75,86 @@ def test_approx_figures_within_bounds(spark, data_root, dataset):
         for q, answer in zip((0.5, 0.9, 0.99), row[1:]):
             ranks = [i + 1 for i, v in enumerate(vals) if v == answer]
             assert ranks and min(abs(r - math.ceil(q * len(vals))) for r in ranks) <= 0.01 * len(vals)
+
+
+SAMPLE_SALES = [
+    (1001, "2024-01-01", "C001", "East", "Keyboard", 2, 1500),
+    (1002, "2024-01-02", "C002", "West", "Mouse", 5, 500),
+    (1003, "2024-01-03", "C001", "East", "Monitor", 1, 12000),
+    (1004, "2024-01-04", "C003", "South", "Keyboard", 1, 1500),
+    (1005, "2024-01-05", "C002", "West", "Monitor", 2, 12000),
+    (1006, "2024-01-06", "C001", "East", "Mouse", 3, 500),
+    (1007, "2024-01-07", "C004", "North", "Keyboard", 4, 1500),
+    (1008, "2024-01-08", "C003", "South", "Monitor", 1, 12000),
+    (1009, "2024-01-09", "C001", "East", "Keyboard", 2, 1500),
+    (1010, "2024-01-10", "C002", "West", "Mouse", 1, 500),
+    (1011, "2024-01-11", "C005", "East", "Monitor", 1, 12000),
+    (1012, "2024-01-12", "C002", "West", "Keyboard", 3, 1500),
+    (1013, "2024-01-13", "C001", "East", "Mouse", 2, 500),
+    (1014, "2024-01-14", "C003", "South", "Keyboard", 1, 1500),
+]
+
+
+def _sample(spark):
+    return spark.createDataFrame(SAMPLE_SALES, "order_id bigint, d string, customer_id string, region string, "
+                                 "product string, quantity int, price int").select(
+        "order_id", F.to_date("d").alias("order_date"),
+        "customer_id", "region", "product", "quantity", "price")
+
+
+def test_sample_reports(spark, tmp_path):
+    sales = _sample(spark)
+    assert [tuple(r) for r in R.top_products(sales).collect()] == [
+        ("Monitor", 60000, 1), ("Keyboard", 19500, 2), ("Mouse", 5500, 3)]
+    assert [tuple(r) for r in R.top_customer_per_region(sales).collect()] == [
+        ("East", "C001", 20500, 5, "HIGH_VALUE"), ("North", "C004", 6000, 1, "LOW_VALUE"),
+        ("South", "C003", 15000, 3, "MEDIUM_VALUE"), ("West", "C002", 31500, 4, "HIGH_VALUE")]
+    trend = R.revenue_trend(sales).collect()
+    assert [r["percent_change"] for r in trend[:5]] == [None, -16.67, 380.0, -87.5, 1500.0]
+    assert [r["trend"] for r in trend[:3]] == ["N/A", "↓ DECLINE", "↑ GROWTH"]
+    rolling = R.rolling_revenue(sales).collect()
+    assert round(rolling[2]["rolling_7day_avg"], 2) == 5833.33 and round(rolling[13]["rolling_7day_avg"], 2) == 4928.57
+    counts = {r[0]: r[1] for r in T.analytics_report(spark, sales, str(tmp_path / "report")).collect()}
+    assert counts == {"top_products": 3, "top_customer_per_region": 4, "rolling_revenue": 14, "revenue_trend": 14}
+
+
+def test_edge_fixtures(spark):
+    import datetime as dt
+
+    schema = "order_id bigint, order_date date, customer_id string, region string, product string, quantity int, price int"
+    ties = spark.createDataFrame([(i, dt.date(2024, 1, 1), "C", "R", p, 1, v) for i, (p, v) in
+                                  enumerate([("a", 50), ("b", 40), ("c", 30), ("d", 30), ("e", 20)])], schema)
+    assert [r["revenue_rank"] for r in R.top_products(ties).collect()] == [1, 2, 3, 3]
+    tied = spark.createDataFrame([(1, dt.date(2024, 1, 1), "C2", "R", "p", 1, 100),
+                                  (2, dt.date(2024, 1, 1), "C1", "R", "p", 1, 100)], schema)
+    assert sorted(r["customer_id"] for r in R.top_customers_with_ties(tied).collect()) == ["C1", "C2"]
+    assert [r["top_customer"] for r in R.top_customer_per_region(tied).collect()] == ["C1"]
+    gaps = spark.createDataFrame([(1, dt.date(2024, 1, d), "C", "R", "p", 1, v) for d, v in ((1, 10), (2, 20), (20, 60))], schema)
+    assert [r["rolling_7day_avg"] for r in R.rolling_revenue(gaps).collect()] == [10.0, 15.0, 30.0]
+    assert [r["previous_day_revenue"] for r in R.revenue_trend(gaps).collect()] == [None, 10, 20]
+    zeros = spark.createDataFrame([(1, dt.date(2024, 1, d), "C", "R", "p", 1, v) for d, v in
+                                   enumerate((300, 100, 100, 0, 50), start=1)], schema)
+    got = [(r["percent_change"], r["trend"]) for r in R.revenue_trend(zeros).collect()]
+    assert got == [(None, "N/A"), (-66.67, "↓ DECLINE"), (0.0, "→ STABLE"), (-100.0, "↓ DECLINE"), (None, "↑ GROWTH")]
+    half = spark.createDataFrame([(1, dt.date(2024, 1, d), "C", "R", "p", 1, v) for d, v in ((1, 20000), (2, 20201))], schema)
+    assert [r["percent_change"] for r in R.revenue_trend(half).collect()] == [None, 1.01]
+    big = spark.createDataFrame([(1, dt.date(2024, 1, 1), "C", "R", "p", 100000, 100000),
+                                 (2, None, "C", "R", "p", 1, 1)], schema)
+    rows = R.daily_revenue(big).orderBy("order_date").collect()
+    assert sorted((str(r[0]), r[1]) for r in rows) == [("2024-01-01", 10000000000), ("None", 1)]
+
+
+def test_load_rejects_oversized_text(spark, tmp_path):
+    import datetime as dt
+
+    lines = spark.createDataFrame(
+        [(1, dt.date(2024, 1, 1), "C000000001", " East", "p", 1, 1),
+         (2, dt.date(2024, 1, 1), "CUST-000000001", "East", "p", 1, 1),
+         (3, dt.date(2024, 1, 1), None, "East", "x" * 51, 1, 1),
+         (1, dt.date(2024, 1, 1), "C000000001", " East", "p", 1, 1)],
+        "order_id bigint, order_date date, customer_id string, region string, product string, quantity int, price int")
+    load = T.load_sales_table(spark, lines, str(tmp_path / "sales"))
+    assert (load.loaded, load.rejected) == (2, 2)
+    assert sorted(r["region"] for r in load.rows.collect()) == [" East", " East"]
+    reasons = sorted(r["failed_column"] for r in spark.read.parquet(str(tmp_path / "sales" / "rejected")).collect())
+    assert reasons == ["customer_id", "product"]
