@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import checkpoint_root
+
 
 def _order(by: Sequence[str | Column]) -> list[Column]:
     return [F.desc_nulls_last(c) if isinstance(c, str) else c for c in by]
@@ -53,3 +55,46 @@ def top_k(
     """Rows ranked at most ``k`` by ``by`` descending, keeping ties (so maybe more than k)."""
     ranked = with_rank(df, by, partition_by, name)
     return ranked.where(F.col(name) <= k)
+
+
+def positions_within_groups(
+    df: DataFrame,
+    group: str,
+    order: Sequence[Column],
+    name: str = "position",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add a unique 1-based position inside each ``group`` value by ``order``.
+
+    Unlike a window partitioned by the group, one group never has to fit in
+    one task: rows are range-partitioned on ``(group, *order)`` — Spark samples
+    the keys, so a group holding most rows is split over many partitions —
+    sorted inside each partition and numbered there, and each partition's
+    share of a group is offset by the counts of the earlier partitions. The
+    numbered rows are checkpointed so both passes see the same partitions.
+    """
+    spark = df.sparkSession
+    key = [F.asc_nulls_last(group), *order]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (
+        df.repartitionByRange(n, *key)
+        .sortWithinPartitions(*key)
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    checkpoint_root(spark)
+    numbered = numbered.checkpoint(eager=True).withColumn("_part", F.shiftright("_mid", 33))
+    pieces = numbered.groupBy(group, "_part").agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        F.col(group).alias("_g"),
+        F.col("_part").alias("_p"),
+        "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    )
+    joined = numbered.join(
+        offsets, F.col(group).eqNullSafe(F.col("_g")) & (F.col("_part") == F.col("_p"))
+    )
+    position = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
+    return joined.select(*df.columns, position.alias(name))

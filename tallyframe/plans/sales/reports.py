@@ -19,7 +19,7 @@ from tallyframe.functions.exact import percent_change
 from tallyframe.functions.money import line_revenue
 from tallyframe.functions.rules import customer_segment, trend_label
 from tallyframe.operators.dedup import duplicate_keys_with_times
-from tallyframe.operators.ranking import top_k
+from tallyframe.operators.ranking import positions_within_groups, top_k
 from tallyframe.operators.windows import with_moving_average, with_previous
 from tallyframe.sources.tables import read_table
 
@@ -176,20 +176,31 @@ def customer_segments(sales: DataFrame) -> DataFrame:
 
 
 def customer_region_ranking(sales: DataFrame) -> DataFrame:
-    """Every customer ranked within its region: a tie-sharing rank and a unique position."""
+    """Every customer ranked within its region: a tie-sharing rank and a unique position.
+
+    Positions come from a distributed sort (``positions_within_groups``), so a
+    region with most of the customers is numbered by many tasks; the shared
+    rank is the first position of each (region, total) tie group.
+    """
     per_customer = revenue_by_customer_region(sales)
-    window = Window.partitionBy("region").orderBy(
-        F.desc_nulls_last("total_revenue"), F.asc_nulls_last("customer_id")
+    placed = positions_within_groups(
+        per_customer,
+        "region",
+        [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("customer_id")],
     )
-    return per_customer.select(
+    firsts = placed.groupBy(
+        F.col("region").alias("_region"), F.col("total_revenue").alias("_total")
+    ).agg(F.min("position").alias("revenue_rank"))
+    ties = F.col("region").eqNullSafe(F.col("_region")) & F.col("total_revenue").eqNullSafe(
+        F.col("_total")
+    )
+    return placed.join(firsts, ties).select(
         "region",
         "customer_id",
         "total_revenue",
         "order_count",
-        F.rank().over(Window.partitionBy("region").orderBy(F.desc_nulls_last("total_revenue")))
-        .cast("bigint")
-        .alias("revenue_rank"),
-        F.row_number().over(window).cast("bigint").alias("position"),
+        F.col("revenue_rank").cast("bigint").alias("revenue_rank"),
+        "position",
     )
 
 

@@ -158,3 +158,20 @@ def test_load_rejects_oversized_text(spark, tmp_path):
     assert sorted(r["region"] for r in load.rows.collect()) == [" East", " East"]
     reasons = sorted(r["failed_column"] for r in spark.read.parquet(str(tmp_path / "sales" / "rejected")).collect())
     assert reasons == ["customer_id", "product"]
+
+
+def test_positions_split_a_hot_region(spark):
+    # One region holds almost every customer; numbering it over 7 range
+    # partitions must match a plain window, ties and nulls included.
+    from pyspark.sql import Window
+
+    from tallyframe.operators.ranking import positions_within_groups
+
+    rows = [("hot", f"C{i:04d}", (i * 37) % 50 if i % 11 else None) for i in range(600)]
+    rows += [("cold", "C1", 5), (None, "C2", 7), (None, None, 7)]
+    df = spark.createDataFrame(rows, "region string, customer_id string, total bigint")
+    order = [F.desc_nulls_last("total"), F.asc_nulls_last("customer_id")]
+    got = {(r[0], r[1]): r[3] for r in positions_within_groups(df, "region", order, partitions=7).collect()}
+    want = {(r[0], r[1]): r[3] for r in df.withColumn(
+        "p", F.row_number().over(Window.partitionBy("region").orderBy(*order))).collect()}
+    assert got == want
