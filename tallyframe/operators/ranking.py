@@ -57,24 +57,20 @@ def top_k(
     return ranked.where(F.col(name) <= k)
 
 
-def positions_within_groups(
-    df: DataFrame,
-    group: str,
-    order: Sequence[Column],
-    name: str = "position",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add a unique 1-based position inside each ``group`` value by ``order``.
-
-    Unlike a window partitioned by the group, one group never has to fit in
-    one task: rows are range-partitioned on ``(group, *order)`` — Spark samples
-    the keys, so a group holding most rows is split over many partitions —
-    sorted inside each partition and numbered there, and each partition's
-    share of a group is offset by the counts of the earlier partitions. The
-    numbered rows are checkpointed so both passes see the same partitions.
+def _numbered_pieces(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], partitions: int | None, sums: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Range-partitioned, numbered rows plus one row per (group, partition) piece.
+
+    Rows are range-partitioned on ``(groups, *order)`` — Spark samples the keys,
+    so a group holding most rows is split over many partitions — sorted inside
+    each partition and numbered with ``monotonically_increasing_id`` (the
+    partition in the high bits, the row in the low bits). The numbered rows are
+    checkpointed so every later pass sees the same partitions. Each piece
+    carries the counts (and ``sums``) of the group's rows in earlier partitions.
     """
     spark = df.sparkSession
-    key = [F.asc_nulls_last(group), *order]
+    key = [F.asc_nulls_last(g) for g in groups] + list(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (
         df.repartitionByRange(n, *key)
@@ -83,18 +79,63 @@ def positions_within_groups(
     )
     checkpoint_root(spark)
     numbered = numbered.checkpoint(eager=True).withColumn("_part", F.shiftright("_mid", 33))
-    pieces = numbered.groupBy(group, "_part").agg(
-        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    pieces = numbered.groupBy(*groups, "_part").agg(
+        F.min("_mid").alias("_first"),
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in sums],
     )
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(
-        F.col(group).alias("_g"),
+        *[F.col(g).alias(f"_g_{g}") for g in groups],
         F.col("_part").alias("_p"),
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        *[F.sum(f"_sum_{c}").over(before).alias(f"_before_{c}") for c in sums],
     )
-    joined = numbered.join(
-        offsets, F.col(group).eqNullSafe(F.col("_g")) & (F.col("_part") == F.col("_p"))
-    )
+    same = F.col("_part") == F.col("_p")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    return numbered, numbered.join(offsets, same)
+
+
+def positions_within_groups(
+    df: DataFrame,
+    groups: str | Sequence[str],
+    order: Sequence[Column],
+    name: str = "position",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add a unique 1-based position inside each group by ``order``.
+
+    Unlike a window partitioned by the group, one group never has to fit in
+    one task (see ``_numbered_pieces``); ``order`` must make rows unique within
+    a group for the positions to be deterministic.
+    """
+    groups = [groups] if isinstance(groups, str) else list(groups)
+    _, joined = _numbered_pieces(df, groups, order, partitions, [])
     position = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
     return joined.select(*df.columns, position.alias(name))
+
+
+def running_sums_within_groups(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add the sum of ``value`` over each row and all earlier rows of its group (nulls add nothing).
+
+    A window inside each (group, partition) piece gives the local running sum;
+    the totals of the group's earlier pieces come from a small per-piece table.
+    Null when no non-null value has been seen yet.
+    """
+    _, joined = _numbered_pieces(df, list(groups), order, partitions, [value])
+    local = Window.partitionBy(*groups, "_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    running = F.sum(value).over(local)
+    earlier = F.col(f"_before_{value}")
+    total = F.when(running.isNull() & earlier.isNull(), F.lit(None)).otherwise(
+        F.coalesce(earlier, F.lit(0)) + F.coalesce(running, F.lit(0))
+    )
+    return joined.select(*df.columns, total.alias(name))

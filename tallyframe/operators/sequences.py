@@ -7,10 +7,9 @@ blocks of ``block_size`` rows, and copy the last ``lookback`` rows of every
 block into the next one as context. A window over ``(key, block)`` then sees
 every row it needs, and a hot key is spread over many tasks.
 
-Numbering itself uses a coarse, order-compatible bucket (for example the
-calendar day of a timestamp): rows are counted per (key, bucket), a prefix sum
-over the few buckets of each key gives the offset, and a row number inside
-each (key, bucket) completes the ordinal.
+Numbering itself is a distributed sort: rows are range-partitioned on the key
+and order, numbered inside each partition, and offset by the counts of the
+key's rows in earlier partitions.
 """
 
 from __future__ import annotations
@@ -20,31 +19,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.ranking import positions_within_groups
+
 ORDINAL = "_ord"
 BLOCK = "_block"
 CONTEXT = "_context"
 
 
-def with_ordinal(
-    df: DataFrame, key: Sequence[str], bucket: Column, order: Sequence[str]
-) -> DataFrame:
+def with_ordinal(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_ord``: the 0-based position of each row within its key by ``order``.
 
-    ``bucket`` must never decrease as ``order`` increases (e.g. the day of a
-    timestamp ordered by that timestamp); ``order`` must be unique per key.
+    Numbered by a distributed sort (``positions_within_groups``), so a key with
+    most of the rows is numbered by many tasks. ``order`` must be unique per key.
     """
-    key = list(key)
-    with_bucket = df.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy(*key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
-    )
-    inside = Window.partitionBy(*key, "_bucket").orderBy(*order)
-    numbered = with_bucket.withColumn("_pos", F.row_number().over(inside) - 1)
-    return numbered.join(offsets, [*key, "_bucket"]).select(
-        *df.columns, (F.col("_offset") + F.col("_pos")).alias(ORDINAL)
-    )
+    placed = positions_within_groups(df, list(key), [F.asc(c) for c in order], name="_pos1")
+    return placed.select(*df.columns, (F.col("_pos1") - 1).alias(ORDINAL))
 
 
 def row_frame_blocks(

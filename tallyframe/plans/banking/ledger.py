@@ -4,9 +4,8 @@ The *idempotent ledger* keeps one row per ``entry_id``: exact repeats count
 once, and an entry id delivered with differing contents is excluded entirely
 (it is a conflict to resolve, not a row to guess at). Amounts are in cents.
 
-Running balances are computed in two levels — a per-day prefix over each
-account's days, then a window within one (account, day) — so that a single
-very active account is spread over many window partitions instead of one.
+Running balances come from a distributed sort with per-partition running
+sums, so a single very active account is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.timeparts import utc_date, utc_month
+from tallyframe.functions.timeparts import utc_month
 from tallyframe.operators.dedup import duplicate_keys, single_version_rows
+from tallyframe.operators.ranking import running_sums_within_groups
 from tallyframe.sources.tables import read_table
 
 LEDGER_COLUMNS = ("entry_id", "account_id", "booked_at", "amount", "channel", "memo")
@@ -63,28 +63,20 @@ def account_balances(entries: DataFrame, accounts: DataFrame) -> DataFrame:
 def ledger_running_balance(entries: DataFrame) -> DataFrame:
     """Every booked entry with its account's balance just after it.
 
-    Order within an account is ``booked_at`` then ``entry_id``. The balance is
-    the sum of earlier days' totals (a window over one row per account-day)
-    plus the running sum inside the entry's own day.
+    Order within an account is ``booked_at`` then ``entry_id``. Running sums
+    come from a distributed sort (``running_sums_within_groups``), so an
+    account holding a large share of all entries is summed by many tasks.
     """
-    ledger = idempotent_ledger(entries).withColumn("_day", utc_date("booked_at"))
-    days = ledger.groupBy("account_id", "_day").agg(F.sum("amount").alias("_day_total"))
-    before = Window.partitionBy("account_id").orderBy("_day").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    days = days.select(
-        "account_id", "_day", F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_before")
-    )
-    within = Window.partitionBy("account_id", "_day").orderBy("booked_at", "entry_id").rowsBetween(
-        Window.unboundedPreceding, 0
+    ledger = idempotent_ledger(entries)
+    summed = running_sums_within_groups(
+        ledger, ["account_id"], [F.asc("booked_at"), F.asc("entry_id")], "amount", "running_balance"
     )
-    ledger = ledger.withColumn("_within", F.coalesce(F.sum("amount").over(within), F.lit(0)))
-    return ledger.join(days, ["account_id", "_day"]).select(
+    return summed.select(
         "entry_id",
         "account_id",
         "booked_at",
         "amount",
-        (F.col("_before") + F.col("_within")).cast("bigint").alias("running_balance"),
+        F.coalesce("running_balance", F.lit(0)).cast("bigint").alias("running_balance"),
     )
 
 

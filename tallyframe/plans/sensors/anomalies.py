@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.timeparts import utc_date
 from tallyframe.operators.sequences import CONTEXT, block_window, row_frame_blocks, with_ordinal
 from tallyframe.plans.sensors.readings import SENTINEL, counted, distinct_readings
 from tallyframe.sources.tables import read_table
@@ -51,7 +50,7 @@ def sensor_anomalies(
     valid = distinct_readings(readings).where(counted(F.col("value"))).select("sensor_id", "ts", "value")
     baselines = sensor_baselines(valid)
     normal = valid.where(F.col("value") != SENTINEL)
-    ordered = with_ordinal(normal, ["sensor_id"], utc_date("ts"), ["ts"])
+    ordered = with_ordinal(normal, ["sensor_id"], ["ts"])
     blocks = row_frame_blocks(ordered, lookback=window - 1)
     frame = block_window(["sensor_id"]).rowsBetween(-(window - 1), 0)
     rolling = blocks.select(

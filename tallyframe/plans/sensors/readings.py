@@ -62,9 +62,7 @@ def sensor_latest_reading(readings: DataFrame) -> DataFrame:
 
 def sensor_reading_gaps(readings: DataFrame, max_gap_minutes: float = 30.0) -> DataFrame:
     """Consecutive readings of a sensor more than ``max_gap_minutes`` apart (all readings count)."""
-    ordered = with_ordinal(
-        distinct_readings(readings).select("sensor_id", "ts"), ["sensor_id"], utc_date("ts"), ["ts"]
-    )
+    ordered = with_ordinal(distinct_readings(readings).select("sensor_id", "ts"), ["sensor_id"], ["ts"])
     blocks = row_frame_blocks(ordered, lookback=1)
     previous = F.lag("ts").over(block_window(["sensor_id"]))
     paired = blocks.select("sensor_id", "ts", CONTEXT, previous.alias("gap_start")).where(~F.col(CONTEXT))
@@ -80,7 +78,7 @@ def sensor_reading_gaps(readings: DataFrame, max_gap_minutes: float = 30.0) -> D
 def sensor_rolling_average(readings: DataFrame, rows: int = 12) -> DataFrame:
     """Each counted reading with the mean of it and up to ``rows - 1`` preceding counted readings."""
     valid = distinct_readings(readings).where(counted(F.col("value"))).select("sensor_id", "ts", "value")
-    ordered = with_ordinal(valid, ["sensor_id"], utc_date("ts"), ["ts"])
+    ordered = with_ordinal(valid, ["sensor_id"], ["ts"])
     blocks = row_frame_blocks(ordered, lookback=rows - 1)
     frame = block_window(["sensor_id"]).rowsBetween(-(rows - 1), 0)
     return (

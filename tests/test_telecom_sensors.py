@@ -84,7 +84,7 @@ def test_row_frame_blocks_match_plain_window(spark):
             for i in range(500)]
     rows += [("cold", dt.datetime(2024, 1, 1), 5.0)]
     df = spark.createDataFrame(rows, "k string, ts timestamp, v double")
-    numbered = with_ordinal(df, ["k"], F.to_date("ts"), ["ts"])
+    numbered = with_ordinal(df, ["k"], ["ts"])
     blocks = row_frame_blocks(numbered, lookback=11, block_size=37)
     avg = F.avg("v").over(block_window(["k"]).rowsBetween(-11, 0))
     got = {(r[0], r[1]): r[2] for r in blocks.select("k", "ts", avg.alias("a"), "_context").where("NOT _context").collect()}
