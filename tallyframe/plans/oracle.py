@@ -1,4 +1,4 @@
-"""Access to the reference SQL kept beside each report.
+"""Access to the expected-result SQL kept beside each report.
 
 Each ``.sql`` file states, in plain DuckDB SQL over the raw tables, what one
 report returns. The test-suite runs both and compares them.
@@ -15,7 +15,7 @@ def load_sql(package: str, name: str) -> str:
 
 
 def available_sql(package: str) -> dict[str, str]:
-    """All reference SQL files of a package, by report name."""
+    """All expected-result SQL files of a package, by report name."""
     out = {}
     for entry in resources.files(package).iterdir():
         if entry.name.endswith(".sql"):

@@ -32,16 +32,34 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
         return None
 
 
+# Largest number of distinct batch keys broadcast to prune the log before the
+# anti-join; larger batches use a plain shuffle join.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
 def append_new_versions(
-    spark: SparkSession, batch: DataFrame, log_path: str, key: Sequence[str]
+    spark: SparkSession,
+    batch: DataFrame,
+    log_path: str,
+    key: Sequence[str],
+    broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
 ) -> int:
-    """Append the batch's row versions that the log lacks; returns how many were appended."""
+    """Append the batch's row versions that the log lacks; returns how many were appended.
+
+    The log is first cut down to the batch's keys: when the batch has at most
+    ``broadcast_key_limit`` distinct keys they are broadcast and the log is
+    filtered map-side, so only the matching part of the log is shuffled for the
+    anti-join; beyond that the anti-join shuffles both sides.
+    """
     fp = row_fingerprint(batch)
     incoming = batch.select(*batch.columns, fp["h1"].alias("_h1"), fp["h2"].alias("_h2"))
     incoming = incoming.dropDuplicates([*key, *FINGERPRINT])
     log = read_log(spark, log_path)
     if log is not None:
         known = log.select(*key, *FINGERPRINT)
+        batch_keys = batch.select(*key).distinct()
+        if batch_keys.limit(broadcast_key_limit + 1).count() <= broadcast_key_limit:
+            known = known.join(F.broadcast(batch_keys), list(key), "left_semi")
         incoming = incoming.join(known, [*key, *FINGERPRINT], "left_anti")
     observation = Observation("appended")
     incoming.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
