@@ -127,8 +127,11 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 def connected_components(spark: SparkSession, nodes: DataFrame, adj: DataFrame) -> DataFrame:
     """``(user_id, component_id)``: the smallest id reachable from each node.
 
-    Minimum-label propagation: every round each node takes the smallest label
-    among itself and its neighbours, until no label changes.
+    Minimum-label propagation with pointer jumping: every round each node takes
+    the smallest label among itself and its neighbours, then the label of that
+    label (always an id of the same component). Jumping shortens long chains
+    geometrically, so the rounds grow with the logarithm of the diameter rather
+    than the diameter. Stops when no label changes; each round is checkpointed.
     """
     labels = _checkpointed(
         spark, nodes.select("user_id", F.col("user_id").alias("component_id"))
@@ -138,15 +141,21 @@ def connected_components(spark: SparkSession, nodes: DataFrame, adj: DataFrame)
             labels.select(F.col("user_id").alias("neighbor"), F.col("component_id").alias("offer")),
             "neighbor",
         ).groupBy(F.col("node").alias("user_id")).agg(F.min("offer").alias("offer"))
-        updated = labels.join(offered, "user_id", "left").select(
+        propagated = labels.join(offered, "user_id", "left").select(
             "user_id",
             F.least("component_id", F.coalesce("offer", "component_id")).alias("component_id"),
-            (F.col("offer") < F.col("component_id")).alias("_changed"),
+            F.col("component_id").alias("_before"),
         )
-        updated = _checkpointed(spark, updated)
-        if updated.where(F.col("_changed")).limit(1).count() == 0:
-            return updated.drop("_changed")
-        labels = updated.drop("_changed")
+        hop = propagated.select(F.col("user_id").alias("component_id"), F.col("component_id").alias("_jump"))
+        jumped = propagated.join(hop, "component_id", "left").select(
+            "user_id",
+            F.least("component_id", F.coalesce("_jump", "component_id")).alias("component_id"),
+            "_before",
+        )
+        updated = _checkpointed(spark, jumped)
+        if updated.where(F.col("component_id") < F.col("_before")).limit(1).count() == 0:
+            return updated.drop("_before")
+        labels = updated.drop("_before")
 
 
 def pagerank(
