@@ -100,7 +100,7 @@ def dormant_accounts(
     recent = entries.where(F.col("booked_at") < as_of_col).groupBy("account_id").agg(
         F.max("booked_at").alias("last_booked_at")
     )
-    cutoff = as_of_col - F.expr(f"INTERVAL {int(days)} DAYS")
+    cutoff = F.timestamp_micros(F.unix_micros(as_of_col) - F.lit(int(days) * 86_400_000_000))
     open_accounts = accounts.where(F.col("status") == "open").select("account_id", "customer_id", "branch")
     return (
         open_accounts.join(recent, "account_id", "left")
