@@ -122,3 +122,19 @@ def test_empty_summary(spark):
     assert (row["total_transactions"], row["total_revenue"], row["average_revenue"]) == (
         0, Decimal("0.00"), None
     )
+
+
+def test_rewrite_replaces_output_and_quarantines_bad_rows(spark, tmp_path):
+    first, second = tmp_path / "first", tmp_path / "second"
+    first.mkdir()
+    second.mkdir()
+    (first / "a.csv").write_text("transaction_id,price,quantity\nT1,100,1\nT2,200,1\n")
+    # made-up dirty rows for the test
+    (second / "b.csv").write_text('transaction_id,price,quantity\nT3,"1,500",2\nT4,300,two\nT5,12.5,4\n')
+    out, bad = str(tmp_path / "out"), str(tmp_path / "bad")
+    E.classify_csv_files(spark, str(first), out)
+    run = E.classify_csv_files(spark, str(second), out, quarantine_path=bad)
+    assert [tuple(r) for r in run.rows.collect()] == [("T5", Decimal("50.00"), "LOW")]
+    assert (run.processed, run.rejected) == (1, 2)
+    rejected = sorted(tuple(r) for r in spark.read.parquet(bad).collect())
+    assert rejected == [("T3", "price", "1,500", "2"), ("T4", "quantity", "300", "two")]
