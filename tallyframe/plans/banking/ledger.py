@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.timeparts import utc_month
-from tallyframe.operators.dedup import duplicate_keys, single_version_rows
+from tallyframe.operators.dedup import conflicting_keys, duplicate_keys, single_version_rows
 from tallyframe.operators.ranking import running_sums_within_groups
 from tallyframe.sources.tables import read_table
 
@@ -34,6 +34,15 @@ def ledger_duplicate_entries(entries: DataFrame) -> DataFrame:
     return dups.select("entry_id", "copies", "versions", (F.col("versions") > 1).alias("conflicting"))
 
 
+def ledger_conflicting_versions(entries: DataFrame) -> DataFrame:
+    """Every distinct version of entry ids recorded with differing contents, with its copies."""
+    ledger = entries.select(*LEDGER_COLUMNS)
+    versions = ledger.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return versions.join(conflicting_keys(ledger, ["entry_id"]), "entry_id").select(
+        *LEDGER_COLUMNS, "copies"
+    )
+
+
 def ledger_orphan_entries(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Ledger rows (repeats included) whose account_id is not in ``accounts``."""
     known = accounts.select("account_id")
@@ -158,3 +167,7 @@ def dormant_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def channel_monthly_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channel_monthly_flows(_entries(spark, tables_dir))
+
+
+def ledger_conflicting_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_conflicting_versions(_entries(spark, tables_dir))

@@ -134,6 +134,13 @@ def batch_classification_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def transaction_rejections(raw: DataFrame) -> DataFrame:
+    """Rows that did not parse, per source file, with the failing column and raw text."""
+    return rejected_rows(parse_transactions(raw)).select(
+        "transaction_id", "source_file", "received_at", "failed_column", "raw_price", "raw_quantity"
+    )
+
+
 # ------------------------------------------------------------ CSV pipeline
 
 
@@ -228,3 +235,7 @@ def transaction_latest_version_job(spark: SparkSession, tables_dir: str) -> Data
 
 def batch_classification_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_classification_report(read_feed(spark, tables_dir))
+
+
+def transaction_rejections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transaction_rejections(read_feed(spark, tables_dir))

@@ -18,6 +18,7 @@ JOBS = [
     ("tallyframe.plans.banking", "monthly_account_statement", B.monthly_account_statement_job, False),
     ("tallyframe.plans.banking", "dormant_accounts", B.dormant_accounts_job, False),
     ("tallyframe.plans.banking", "channel_monthly_flows", B.channel_monthly_flows_job, False),
+    ("tallyframe.plans.banking", "ledger_conflicting_versions", B.ledger_conflicting_versions_job, False),
     ("tallyframe.plans.catalog", "catalog_current_snapshot", C.catalog_current_snapshot_job, False),
     ("tallyframe.plans.catalog", "catalog_attribute_rows", C.catalog_attribute_rows_job, False),
     ("tallyframe.plans.catalog", "catalog_attribute_keys", C.catalog_attribute_keys_job, True),
@@ -25,6 +26,7 @@ JOBS = [
     ("tallyframe.plans.catalog", "catalog_price_changes", C.catalog_price_changes_job, False),
     ("tallyframe.plans.catalog", "cart_totals", C.cart_totals_job, False),
     ("tallyframe.plans.catalog", "cart_value_classification", C.cart_value_classification_job, False),
+    ("tallyframe.plans.catalog", "cart_unpriced_lines", C.cart_unpriced_lines_job, False),
 ]
 
 

@@ -18,6 +18,7 @@ JOBS = [
     ("transaction_audit_lines", E.transaction_audit_lines_job, False),
     ("transaction_latest_version", E.transaction_latest_version_job, False),
     ("batch_classification_report", E.batch_classification_report_job, False),
+    ("transaction_rejections", E.transaction_rejections_job, False),
 ]
 
 SAMPLE_CSV = "transaction_id,price,quantity\nT5001,1500,2\nT5002,500,10\nT5003,12000,1\nT5004,1500,5\nT5005,12000,3"
