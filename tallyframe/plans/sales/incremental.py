@@ -22,6 +22,7 @@ from tallyframe.functions.money import line_revenue
 from tallyframe.functions.timeparts import utc_date
 from tallyframe.operators.dedup import latest_per_key_checked
 from tallyframe.sources.change_log import append_new_versions, log_rows
+from tallyframe.sources.tables import read_table
 
 LINE_KEY = ("order_id", "line_no")
 LINE_COLUMNS = (
@@ -49,6 +50,25 @@ def quarantined_sales_keys(spark: SparkSession, log_path: str) -> DataFrame:
     return log_rows(spark, log_path, LINE_COLUMNS).join(latest, [*LINE_KEY, "loaded_at"])
 
 
+def conflicting_latest_lines(lines: DataFrame) -> DataFrame:
+    """Distinct versions, with copies, of keys whose rows at the latest ``loaded_at`` differ.
+
+    These are the keys an upsert leaves out of the current lines; the same
+    rows whatever the batching, since only the latest load time matters.
+    """
+    rows = lines.select(*LINE_COLUMNS)
+    latest = latest_per_key_checked(rows, list(LINE_KEY), "loaded_at")
+    keys = latest.where(F.col("_conflict")).select(*LINE_KEY, "loaded_at")
+    versions = rows.join(keys, [*LINE_KEY, "loaded_at"]).groupBy(*LINE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    return versions.select(*LINE_COLUMNS, "copies")
+
+
+def conflicting_latest_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conflicting_latest_lines(read_table(spark, tables_dir, "order_lines"))
+
+
 def apply_daily_revenue_batch(spark: SparkSession, batch: DataFrame, contributions_path: str) -> None:
     """Write a batch's daily revenue contributions, replacing those of its load dates.
 

@@ -19,6 +19,7 @@ from tallyframe.functions.exact import percent_change
 from tallyframe.functions.money import line_revenue
 from tallyframe.functions.rules import customer_segment, trend_label
 from tallyframe.operators.dedup import duplicate_keys_with_times
+from tallyframe.operators.graph import neighbor_pairs
 from tallyframe.operators.ranking import positions_within_groups, top_k
 from tallyframe.operators.windows import with_moving_average, with_previous
 from tallyframe.sources.tables import read_table
@@ -253,15 +254,21 @@ def monthly_revenue_by_region(sales: DataFrame) -> DataFrame:
     )
 
 
-def products_bought_together(sales: DataFrame, min_orders: int = 2) -> DataFrame:
-    """Pairs of different products found together in at least ``min_orders`` orders."""
-    contains = sales.where(F.col("product").isNotNull()).select("order_id", "product").distinct()
-    a, b = contains.alias("a"), contains.alias("b")
-    pairs = a.join(
-        b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product") < F.col("b.product"))
-    ).select(F.col("a.product").alias("product_a"), F.col("b.product").alias("product_b"))
+def products_bought_together(sales: DataFrame, min_orders: int = 2, tile: int = 2000) -> DataFrame:
+    """Pairs of different products found together in at least ``min_orders`` orders.
+
+    Orders and their distinct products form an adjacency list; pairs are
+    enumerated with the tiled neighbour-pair operator, so an order with a very
+    large number of products is spread over several tasks.
+    """
+    contains = (
+        sales.where(F.col("product").isNotNull())
+        .select(F.col("order_id").alias("node"), F.col("product").alias("neighbor"))
+        .distinct()
+    )
+    pairs = neighbor_pairs(contains, tile)
     return (
-        pairs.groupBy("product_a", "product_b")
+        pairs.groupBy(F.col("x").alias("product_a"), F.col("y").alias("product_b"))
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )

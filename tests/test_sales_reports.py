@@ -8,6 +8,7 @@ from compare import assert_same_rows, duckdb_for, duckdb_rows, spark_rows
 
 from tallyframe.plans.oracle import load_sql
 from tallyframe.plans.sales import reports as R
+from tallyframe.plans.sales import incremental as I
 from tallyframe.plans.sales import tables as T
 
 # (report name, job, ordered output)
@@ -33,6 +34,7 @@ REPORTS = [
     ("table_profile", R.table_profile_job, True),
     ("load_sales_table", T.load_sales_table_job, False),
     ("analytics_report", T.analytics_report_job, False),
+    ("sales_conflicting_lines", I.conflicting_latest_lines_job, False),
 ]
 
 
@@ -175,3 +177,19 @@ def test_positions_split_a_hot_region(spark):
     want = {(r[0], r[1]): r[3] for r in df.withColumn(
         "p", F.row_number().over(Window.partitionBy("region").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_bought_together_tiles_a_huge_order(spark):
+    import datetime as dt
+
+    # Made-up orders: one order with 80 products, two smaller ones overlapping it.
+    rows = [(1, i, dt.date(2024, 1, 1), "C", "R", f"P{i:03d}", 1, 1) for i in range(80)]
+    rows += [(2, i, dt.date(2024, 1, 2), "C", "R", f"P{i:03d}", 1, 1) for i in range(0, 80, 3)]
+    rows += [(3, 1, dt.date(2024, 1, 2), "C", "R", None, 1, 1), (3, 2, dt.date(2024, 1, 2), "C", "R", "P001", 1, 1),
+             (3, 3, dt.date(2024, 1, 2), "C", "R", "P004", 1, 1), (3, 4, dt.date(2024, 1, 2), "C", "R", "P004", 1, 1)]
+    sales = spark.createDataFrame(rows, "order_id bigint, line_no int, order_date date, customer_id string, "
+                                        "region string, product string, quantity int, price int")
+    tiled = sorted(tuple(r) for r in R.products_bought_together(sales, tile=7).collect())
+    plain = sorted(tuple(r) for r in R.products_bought_together(sales, tile=100_000).collect())
+    assert tiled == plain
+    assert ("P001", "P004", 2) in plain and len(plain) == 27 * 26 // 2 + 1
