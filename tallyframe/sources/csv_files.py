@@ -1,7 +1,8 @@
 """CSV files in and out.
 
 Columns are matched by header name, never by position: files may list their
-columns in any order and carry extra columns. Every field is read as text so
+columns in any order and carry extra columns. Headers are read from the first
+line of each file, so the data is scanned only once. Every field is read as text so
 that typing and validation happen in one place (see ``functions.parsing``).
 """
 
@@ -17,32 +18,80 @@ def _header_fields(line):
     return F.transform(F.split(line, ","), lambda f: F.btrim(f, F.lit(" \t\"")))
 
 
+def _first_lines(batches):
+    """For each file path, its first line (read with Arrow's filesystem layer), else null."""
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    for batch in batches:
+        lines = []
+        for uri in batch["file"]:
+            try:
+                fs, path = pafs.FileSystem.from_uri(uri)
+                with fs.open_input_stream(path) as stream:
+                    head = b""
+                    while b"\n" not in head:
+                        chunk = stream.read(65536)
+                        if not chunk:
+                            break
+                        head += chunk
+                lines.append(head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig"))
+            except (OSError, ValueError, UnicodeDecodeError):
+                lines.append(None)
+        yield pd.DataFrame({"file": batch["file"], "value": lines})
+
+
+def _headers_by_scan(spark: SparkSession, files: list[str], wanted: list[str]) -> list[tuple[str, str]]:
+    """(file, header) pairs found by scanning the files' lines for one naming every wanted column."""
+    lines = spark.read.text(files).select(F.input_file_name().alias("file"), "value")
+    fields = _header_fields(F.col("value"))
+    is_header = F.lit(True)
+    for name in wanted:
+        is_header = is_header & F.array_contains(fields, name)
+    return [(r["file"], r["value"]) for r in lines.where(is_header).select("file", "value").distinct().collect()]
+
+
 def read_csv_by_header(
     spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Read CSV files with a header row and return ``columns`` (as text) by name.
 
-    Files are grouped by their header line, found by a distributed scan for
-    lines that name every wanted column; each group is read with its own
-    header and the groups are unioned. Only one small row per file (its path
-    and header) reaches the driver, as with Spark's own file listing.
+    The files are listed from Spark's file index (no data read), and the first
+    line of each file is read inside tasks — one small read per file, in
+    parallel — so the data itself is scanned once. Files are grouped by header
+    and each group is read by Spark's CSV reader with its own header; the
+    groups are unioned. Files whose first line cannot be read that way fall
+    back to a distributed scan for their header line. Only one small row per
+    file (its path and header) reaches the driver, as with Spark's own listing.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     wanted = list(columns)
-    lines = spark.read.text(paths).select(F.input_file_name().alias("file"), "value")
-    fields = _header_fields(F.col("value"))
-    is_header = F.lit(True)
-    for name in wanted:
-        is_header = is_header & F.array_contains(fields, name)
+    files = spark.read.text(paths).inputFiles()
+    if not files:
+        raise ValueError(f"no CSV files under {paths}")
+    listing = spark.createDataFrame([(f,) for f in files], "file string")
+    slices = max(1, min(len(files) // 64 + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    firsts = listing.repartition(slices).mapInPandas(_first_lines, "file string, value string").collect()
+    found = [(r["file"], r["value"]) for r in firsts if r["value"] is not None]
+    unread = [r["file"] for r in firsts if r["value"] is None]
+    if unread:
+        found += _headers_by_scan(spark, unread, wanted)
     groups: dict[str, list[str]] = {}
-    for row in lines.where(is_header).select("file", "value").distinct().collect():
-        groups.setdefault(row["value"], []).append(row["file"])
-    if not groups:
-        raise ValueError(f"no CSV header naming all of {wanted} under {paths}")
+    headerless = sorted(set(files) - {file for file, _ in found})
+    for file, header in found:
+        names = [f.strip(" \t\"") for f in header.split(",")]
+        if all(name in names for name in wanted):
+            groups.setdefault(header, []).append(file)
+        else:
+            headerless.append(file)
+    if headerless:
+        raise ValueError(
+            f"{len(headerless)} CSV file(s) have no header naming all of {wanted}, e.g. {headerless[0]}"
+        )
     frames = []
-    for files in groups.values():
+    for group_files in groups.values():
         reader = spark.read.option("header", True).option("inferSchema", False)
-        frames.append(reader.csv(sorted(files)).select(*wanted))
+        frames.append(reader.csv(sorted(group_files)).select(*wanted))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

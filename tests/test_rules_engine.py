@@ -139,3 +139,12 @@ def test_rewrite_replaces_output_and_quarantines_bad_rows(spark, tmp_path):
     assert (run.processed, run.rejected) == (1, 2)
     rejected = sorted(tuple(r) for r in spark.read.parquet(bad).collect())
     assert rejected == [("T3", "price", "1,500", "2"), ("T4", "quantity", "300", "two")]
+
+
+def test_file_without_header_is_an_error(spark, tmp_path):
+    src = tmp_path / "nohead"
+    src.mkdir()
+    (src / "a.csv").write_text("transaction_id,price,quantity\nA1,100,3\n")
+    (src / "b.csv").write_text("B1,5,5\n")
+    with pytest.raises(ValueError, match="no header"):
+        E.read_transactions_csv(spark, str(src))
