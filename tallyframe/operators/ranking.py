@@ -63,7 +63,8 @@ def _numbered_pieces(
     """Range-partitioned, numbered rows plus one row per (group, partition) piece.
 
     Rows are range-partitioned on ``(groups, *order)`` — Spark samples the keys,
-    so a group holding most rows is split over many partitions — sorted inside
+    so a group holding most rows is split over many partitions; without an
+    explicit count adaptive execution may merge neighbouring ranges — sorted inside
     each partition and numbered with ``monotonically_increasing_id`` (the
     partition in the high bits, the row in the low bits). The numbered rows are
     checkpointed so every later pass sees the same partitions. Each piece
@@ -71,10 +72,9 @@ def _numbered_pieces(
     """
     spark = df.sparkSession
     key = [F.asc_nulls_last(g) for g in groups] + list(order)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(partitions, *key) if partitions else df.repartitionByRange(*key)
     numbered = (
-        df.repartitionByRange(n, *key)
-        .sortWithinPartitions(*key)
+        spread.sortWithinPartitions(*key)
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     checkpoint_root(spark)
