@@ -166,6 +166,25 @@ def stream_subscriber_daily_usage(
 USAGE_KEY, USAGE_VALUES = ("caller", "day"), ("records", "voice_seconds", "data_kb")
 
 
+def merge_each_batch(stream: DataFrame, merge, target_path: str, checkpoint_path: str) -> StreamingQuery:
+    """Apply an idempotent merge (``merge(spark, batch, target_path)``) to every micro-batch.
+
+    The merges of ``sources.change_log`` skip row versions already stored, so a
+    micro-batch replayed after a failure changes nothing; the checkpoint
+    records which files have been merged.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge(batch.sparkSession, batch, target_path)
+
+    return (
+        stream.writeStream.option("checkpointLocation", checkpoint_path)
+        .foreachBatch(apply)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 # -------------------------------------------------------------- sensor rollup
 
 

@@ -57,3 +57,22 @@ def test_daily_revenue_stream_counts_late_lines_once(spark, tmp_path):
         P.run_until_caught_up(P.stream_daily_revenue(stream, log, ck))
     got = {str(r[0]): (r[1], r[2]) for r in P.latest_aggregates(spark, log, P.DAILY_REVENUE_KEY, P.DAILY_REVENUE_VALUES).collect()}
     assert got == {"2024-06-01": (70, 3), "2024-06-02": (5, 1), "None": (None, 1)}
+
+
+def test_merge_stream_keeps_current_lines(spark, tmp_path):
+    from tallyframe.plans.sales import incremental as inc
+
+    landing = str(tmp_path / "arrivals")
+    d1 = dt.date(2024, 6, 1)
+    runs = [
+        [(1, 1, d1, "C", "E", "p", 2, 10, _at(1)), (1, 2, d1, "C", "E", "q", 1, 10, _at(1))],
+        [(1, 2, d1, "C", "E", "q", 5, 10, _at(3)), (2, 1, d1, "C", "E", "p", 1, 1, _at(3)),
+         (2, 1, d1, "C", "E", "p", 7, 1, _at(3))],
+    ]
+    log, ck = str(tmp_path / "versions"), str(tmp_path / "ck")
+    for i, rows in enumerate(runs):
+        spark.createDataFrame(rows, LINES).coalesce(1).write.parquet(os.path.join(landing, f"run{i}"))
+        stream = P.file_stream(spark, landing, LINES, files_per_batch=1)
+        P.run_until_caught_up(P.merge_each_batch(stream, inc.merge_sales_batch, log, ck))
+    current = sorted((r["order_id"], r["line_no"], r["quantity"]) for r in inc.current_sales_lines(spark, log).collect())
+    assert current == [(1, 1, 2), (1, 2, 5)]
