@@ -8,15 +8,23 @@ different contents is quarantined with every version, never booked.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import conflicting_keys, single_version_rows
 from tallyframe.plans.banking.ledger import LEDGER_COLUMNS
 from tallyframe.sources.change_log import append_new_versions, log_rows
 
 
+# Entry ids per change-log partition (ids grow as entries are booked).
+ENTRIES_PER_PARTITION = 1_000_000
+
+
 def book_entries(spark: SparkSession, delivery: DataFrame, log_path: str) -> int:
     """Record one delivery; returns the number of new row versions stored."""
-    return append_new_versions(spark, delivery.select(*LEDGER_COLUMNS), log_path, ["entry_id"])
+    bucket = F.floor(F.col("entry_id") / F.lit(ENTRIES_PER_PARTITION))
+    return append_new_versions(
+        spark, delivery.select(*LEDGER_COLUMNS), log_path, ["entry_id"], bucket=bucket
+    )
 
 
 def booked_ledger(spark: SparkSession, log_path: str) -> DataFrame:

@@ -30,9 +30,15 @@ LINE_COLUMNS = (
 )
 
 
+# Orders per change-log partition: order ids grow over time, so a batch of
+# mostly new lines touches only the newest partitions.
+ORDERS_PER_PARTITION = 100_000
+
+
 def merge_sales_batch(spark: SparkSession, batch: DataFrame, log_path: str) -> int:
     """Merge one batch of sales lines into the change log; returns the new versions stored."""
-    return append_new_versions(spark, batch.select(*LINE_COLUMNS), log_path, LINE_KEY)
+    bucket = F.floor(F.col("order_id") / F.lit(ORDERS_PER_PARTITION))
+    return append_new_versions(spark, batch.select(*LINE_COLUMNS), log_path, LINE_KEY, bucket=bucket)
 
 
 def _latest(spark: SparkSession, log_path: str) -> DataFrame:

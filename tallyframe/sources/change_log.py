@@ -16,12 +16,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import row_fingerprint
 
 FINGERPRINT = ("_h1", "_h2")
+BUCKET = "_bucket"
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
@@ -37,34 +38,54 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
+# Most log partitions a batch may name for its anti-join to read only those;
+# a batch touching more reads the whole log.
+PARTITION_FILTER_LIMIT = 10_000
+
+
 def append_new_versions(
     spark: SparkSession,
     batch: DataFrame,
     log_path: str,
     key: Sequence[str],
     broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
+    bucket: Column | None = None,
 ) -> int:
     """Append the batch's row versions that the log lacks; returns how many were appended.
 
-    The log is first cut down to the batch's keys: when the batch has at most
-    ``broadcast_key_limit`` distinct keys they are broadcast and the log is
-    filtered map-side, so only the matching part of the log is shuffled for the
-    anti-join; beyond that the anti-join shuffles both sides.
+    ``bucket``, an expression of the key columns (for example ranges of an
+    increasing id), partitions the log on disk. The anti-join then reads only
+    the log partitions the batch's keys fall in (partition pruning), so a batch
+    of mostly new keys reads a few partitions rather than the whole log.
+
+    Within those partitions the log is first cut down to the batch's keys:
+    when the batch has at most ``broadcast_key_limit`` distinct keys they are
+    broadcast and the log is filtered map-side, so only the matching part of
+    the log is shuffled for the anti-join; beyond that the anti-join shuffles
+    both sides.
     """
     fp = row_fingerprint(batch)
     incoming = batch.select(*batch.columns, fp["h1"].alias("_h1"), fp["h2"].alias("_h2"))
+    if bucket is not None:
+        incoming = incoming.withColumn(BUCKET, bucket)
     incoming = incoming.dropDuplicates([*key, *FINGERPRINT])
     log = read_log(spark, log_path)
     if log is not None:
-        known = log.select(*key, *FINGERPRINT)
+        known = log
+        if bucket is not None and BUCKET in log.columns:
+            touched = [r[0] for r in incoming.select(BUCKET).distinct().limit(PARTITION_FILTER_LIMIT + 1).collect()]
+            if len(touched) <= PARTITION_FILTER_LIMIT:
+                known = known.where(F.col(BUCKET).isin(touched))
+        known = known.select(*key, *FINGERPRINT)
         batch_keys = batch.select(*key).distinct()
         if batch_keys.limit(broadcast_key_limit + 1).count() <= broadcast_key_limit:
             known = known.join(F.broadcast(batch_keys), list(key), "left_semi")
         incoming = incoming.join(known, [*key, *FINGERPRINT], "left_anti")
     observation = Observation("appended")
-    incoming.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
-        log_path
-    )
+    writer = incoming.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if bucket is not None:
+        writer = writer.partitionBy(BUCKET)
+    writer.parquet(log_path)
     return int(observation.get["rows"])
 
 
