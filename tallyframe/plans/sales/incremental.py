@@ -3,7 +3,9 @@
 Current lines: one row per ``(order_id, line_no)`` — the version with the
 greatest ``loaded_at``; when different versions tie at that time the key is
 quarantined rather than guessed. Versions are kept in an append-only change
-log, so re-running a batch or splitting batches differently changes nothing.
+log, so re-running a batch or splitting batches differently changes nothing,
+and each batch is merged into a current-lines table by recomputing only the
+order-id ranges it touches.
 
 Daily revenue: each batch (whole UTC load dates) writes its contribution per
 ``(load_date, order_date)`` into partitions of its own load dates; re-running
@@ -21,7 +23,13 @@ from pyspark.sql import functions as F
 from tallyframe.functions.money import line_revenue
 from tallyframe.functions.timeparts import utc_date
 from tallyframe.operators.dedup import latest_per_key_checked
-from tallyframe.sources.change_log import append_new_versions, log_rows
+from tallyframe.sources.change_log import (
+    BUCKET,
+    append_new_versions,
+    log_rows,
+    refresh_partitions,
+    touched_buckets,
+)
 from tallyframe.sources.tables import read_table
 
 LINE_KEY = ("order_id", "line_no")
@@ -35,10 +43,40 @@ LINE_COLUMNS = (
 ORDERS_PER_PARTITION = 100_000
 
 
+def _line_bucket():
+    return F.floor(F.col("order_id") / F.lit(ORDERS_PER_PARTITION))
+
+
 def merge_sales_batch(spark: SparkSession, batch: DataFrame, log_path: str) -> int:
     """Merge one batch of sales lines into the change log; returns the new versions stored."""
-    bucket = F.floor(F.col("order_id") / F.lit(ORDERS_PER_PARTITION))
-    return append_new_versions(spark, batch.select(*LINE_COLUMNS), log_path, LINE_KEY, bucket=bucket)
+    return append_new_versions(
+        spark, batch.select(*LINE_COLUMNS), log_path, LINE_KEY, bucket=_line_bucket()
+    )
+
+
+def _latest_state(log: DataFrame) -> DataFrame:
+    return latest_per_key_checked(log.select(*LINE_COLUMNS, BUCKET), list(LINE_KEY), "loaded_at")
+
+
+def merge_sales_batch_into_table(spark: SparkSession, batch: DataFrame, folder: str) -> int:
+    """Merge a batch into the change log and then into the current-lines table.
+
+    Only the table partitions (ranges of order ids) the batch touches are
+    recomputed, from the matching log partitions, and replaced. Keys whose
+    latest versions conflict stay in the table flagged, so a partition never
+    empties and later batches can still resolve them.
+    """
+    folders = sales_folders(folder)
+    stored = merge_sales_batch(spark, batch, folders["log"])
+    buckets = touched_buckets(batch, _line_bucket())
+    refresh_partitions(spark, folders["log"], folders["current"], buckets, _latest_state)
+    return stored
+
+
+def current_sales_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current line of every key, read from the merged table (conflicts left out)."""
+    table = spark.read.parquet(sales_folders(folder)["current"])
+    return table.where(~F.col("_conflict")).select(*LINE_COLUMNS)
 
 
 def _latest(spark: SparkSession, log_path: str) -> DataFrame:
@@ -109,6 +147,7 @@ def write_daily_revenue_table(spark: SparkSession, contributions_path: str, tabl
 def sales_folders(folder: str) -> dict[str, str]:
     return {
         "log": os.path.join(folder, "line_versions"),
+        "current": os.path.join(folder, "current_lines"),
         "contributions": os.path.join(folder, "daily_contributions"),
         "daily": os.path.join(folder, "daily_revenue"),
     }

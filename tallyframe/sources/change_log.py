@@ -95,3 +95,35 @@ def log_rows(spark: SparkSession, log_path: str, columns: Sequence[str]) -> Data
     if log is None:
         raise FileNotFoundError(f"no change log at {log_path}")
     return log.select(*columns)
+
+
+def touched_buckets(batch: DataFrame, bucket: Column) -> list | None:
+    """The log partitions a batch writes to, or None when it names too many to list."""
+    found = batch.select(bucket.alias(BUCKET)).distinct().limit(PARTITION_FILTER_LIMIT + 1).collect()
+    return None if len(found) > PARTITION_FILTER_LIMIT else [r[0] for r in found]
+
+
+def refresh_partitions(
+    spark: SparkSession,
+    log_path: str,
+    table_path: str,
+    buckets: list | None,
+    derive,
+) -> None:
+    """Recompute the partitions ``buckets`` of a table derived from the log (all when None).
+
+    ``derive`` maps log rows (fingerprints dropped, ``_bucket`` kept) to the
+    table's rows, also carrying ``_bucket``; only the listed log partitions are
+    read, and only the matching table partitions are replaced (dynamic
+    partition overwrite). The table is read from nowhere but the log, so it can
+    be rewritten in place.
+    """
+    log = read_log(spark, log_path)
+    if log is None:
+        return
+    if buckets is not None:
+        log = log.where(F.col(BUCKET).isin(buckets))
+    rows = derive(log.drop(*FINGERPRINT))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        BUCKET
+    ).parquet(table_path)

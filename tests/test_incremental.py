@@ -88,3 +88,15 @@ def test_catalog_merge_handles_insert_update_delete(spark, tmp_path):
     merge_catalog_changes(spark, v2, log)
     got = sorted((r[0], r[3]) for r in catalog_from_log(spark, log).collect())
     assert got == [(1, 12), (3, 20)]
+
+
+def test_merged_table_matches_log_view_and_reruns(spark, tmp_path):
+    lines = _lines(spark)
+    folder = str(tmp_path / "merged")
+    for day in (1, 2, 4, 2, 1):
+        inc.merge_sales_batch_into_table(spark, lines.where(lines.loaded_at.cast("date") == dt.date(2024, 3, day)), folder)
+    far = spark.createDataFrame([(250_001, 1, dt.date(2024, 3, 5), "C9", "North", "p", 4, 1, _t(5))], LINES)
+    inc.merge_sales_batch_into_table(spark, far, folder)
+    got = sorted(tuple(r) for r in inc.current_sales_table(spark, folder).collect())
+    assert got == _current(spark, inc.sales_folders(folder)["log"])
+    assert [(r[0], r[1], r[6]) for r in got] == [(1, 1, 2), (1, 2, 3), (3, 1, None), (250_001, 1, 4)]
