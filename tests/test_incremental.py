@@ -100,3 +100,19 @@ def test_merged_table_matches_log_view_and_reruns(spark, tmp_path):
     got = sorted(tuple(r) for r in inc.current_sales_table(spark, folder).collect())
     assert got == _current(spark, inc.sales_folders(folder)["log"])
     assert [(r[0], r[1], r[6]) for r in got] == [(1, 1, 2), (1, 2, 3), (3, 1, None), (250_001, 1, 4)]
+
+
+def test_booked_table_matches_log_view(spark, tmp_path):
+    from tallyframe.plans.banking.booking import book_entries_into_table, booked_ledger_table
+
+    rows = [
+        (1, "A", _t(1), 100, "card", None),
+        (2, "A", _t(2), -30, "atm", "cash"),
+        (3, "B", _t(2), 7, "online", None),
+        (3, "B", _t(2), 8, "online", None),
+        (2_500_000, "B", _t(3), 1, "card", None),
+    ]
+    folder = str(tmp_path / "ledger")
+    for part in (rows[:2], rows[1:4], rows[4:], rows[:2]):
+        book_entries_into_table(spark, spark.createDataFrame(part, LEDGER), folder)
+    assert sorted(r[0] for r in booked_ledger_table(spark, folder).collect()) == [1, 2, 2_500_000]
