@@ -116,3 +116,14 @@ def test_booked_table_matches_log_view(spark, tmp_path):
     for part in (rows[:2], rows[1:4], rows[4:], rows[:2]):
         book_entries_into_table(spark, spark.createDataFrame(part, LEDGER), folder)
     assert sorted(r[0] for r in booked_ledger_table(spark, folder).collect()) == [1, 2, 2_500_000]
+
+
+def test_catalog_table_keeps_deletions(spark, tmp_path):
+    from tallyframe.plans.catalog.merge import catalog_table, merge_catalog_changes_into_table
+
+    newer = spark.createDataFrame([(2, "Desk", "home", 50, "{}", _t(3), True), (1, "Lamp", "home", 12, None, _t(2), False)], PRODUCTS)
+    older = spark.createDataFrame([(2, "Desk", "home", 40, "{}", _t(1), False), (300_000, "Rug", "home", 9, None, _t(1), False)], PRODUCTS)
+    folder = str(tmp_path / "catalog")
+    for batch in (newer, older, newer):
+        merge_catalog_changes_into_table(spark, batch, folder)
+    assert sorted((r[0], r[3]) for r in catalog_table(spark, folder).collect()) == [(1, 12), (300_000, 9)]
