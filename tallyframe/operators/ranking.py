@@ -58,7 +58,12 @@ def top_k(
 
 
 def _numbered_pieces(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column], partitions: int | None, sums: Sequence[str]
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    partitions: int | None,
+    sums: Sequence[str],
+    maxes: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Range-partitioned, numbered rows plus one row per (group, partition) piece.
 
@@ -83,6 +88,7 @@ def _numbered_pieces(
         F.min("_mid").alias("_first"),
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(c).alias(f"_sum_{c}") for c in sums],
+        *[F.max(c).alias(f"_max_{c}") for c in maxes],
     )
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(
@@ -91,6 +97,7 @@ def _numbered_pieces(
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         *[F.sum(f"_sum_{c}").over(before).alias(f"_before_{c}") for c in sums],
+        *[F.max(f"_max_{c}").over(before).alias(f"_top_{c}") for c in maxes],
     )
     same = F.col("_part") == F.col("_p")
     for g in groups:
@@ -139,3 +146,18 @@ def running_sums_within_groups(
         F.coalesce(earlier, F.lit(0)) + F.coalesce(running, F.lit(0))
     )
     return joined.select(*df.columns, total.alias(name))
+
+
+def prefix_max_before(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add the greatest ``value`` over all rows strictly before each row in ``order``.
+
+    A global running maximum, computed without one task holding every row:
+    rows are range-partitioned on ``order``, each partition keeps its own
+    running maximum, and the maximum of all earlier partitions comes from a
+    small per-partition table. Null for the first row (or when all earlier
+    values are null). ``order`` must be unique.
+    """
+    _, joined = _numbered_pieces(df, [], order, None, [], [value])
+    local = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    best = F.greatest(F.max(value).over(local), F.col(f"_top_{value}"))
+    return joined.select(*df.columns, best.alias(name))

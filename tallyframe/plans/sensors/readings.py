@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.timeparts import seconds_between, utc_date, utc_hour
+from tallyframe.operators.ranking import prefix_max_before
 from tallyframe.operators.sequences import (
     CONTEXT,
     block_window,
@@ -110,6 +111,30 @@ def sensor_delivery_delay(readings: DataFrame, allowance_seconds: float = 600.0)
     )
 
 
+def sensor_late_readings(readings: DataFrame, allowance_minutes: float = 10.0) -> DataFrame:
+    """Readings more than the allowance behind the newest reading that arrived before them.
+
+    These are the readings a live hourly rollup with that allowance may drop.
+    The newest earlier reading is a global running maximum of ``ts`` in arrival
+    order (``prefix_max_before``), taken per distinct arrival time so readings
+    arriving together do not see each other.
+    """
+    distinct = distinct_readings(readings)
+    arrivals = distinct.groupBy("arrived_at").agg(F.max("ts").alias("_newest_here"))
+    before = prefix_max_before(arrivals, [F.asc("arrived_at")], "_newest_here", "newest_before")
+    joined = distinct.join(before.select("arrived_at", "newest_before"), "arrived_at")
+    lateness = seconds_between(F.col("newest_before"), F.col("ts"))
+    return joined.where(lateness > allowance_minutes * 60.0).select(
+        "sensor_id",
+        "ts",
+        "value",
+        "arrived_at",
+        "newest_before",
+        lateness.alias("lateness_seconds"),
+        utc_hour("ts").alias("window_start"),
+    )
+
+
 # -------------------------------------------------------------- job wrappers
 
 
@@ -139,3 +164,7 @@ def approx_sensor_daily_quantiles_job(spark: SparkSession, tables_dir: str) -> D
 
 def sensor_delivery_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sensor_delivery_delay(_readings(spark, tables_dir))
+
+
+def sensor_late_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensor_late_readings(_readings(spark, tables_dir))

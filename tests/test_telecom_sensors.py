@@ -22,6 +22,7 @@ JOBS = [
     ("tallyframe.plans.sensors", "sensor_reading_gaps", S.sensor_reading_gaps_job),
     ("tallyframe.plans.sensors", "sensor_rolling_average", S.sensor_rolling_average_job),
     ("tallyframe.plans.sensors", "sensor_delivery_delay", S.sensor_delivery_delay_job),
+    ("tallyframe.plans.sensors", "sensor_late_readings", S.sensor_late_readings_job),
 ]
 
 
@@ -94,3 +95,16 @@ def test_row_frame_blocks_match_plain_window(spark):
         for i, (ts, _) in enumerate(series):
             window = [v for _, v in series[max(0, i - 11): i + 1]]
             assert math.isclose(got[(k, ts)], sum(window) / len(window))
+
+
+def test_prefix_max_matches_brute_force(spark):
+    from tallyframe.operators.ranking import prefix_max_before
+
+    values = [((i * 7919) % 1000) if i % 13 else None for i in range(400)]
+    df = spark.createDataFrame(list(enumerate(values)), "t bigint, v bigint").repartition(5)
+    got = {r[0]: r[2] for r in prefix_max_before(df, [F.asc("t")], "v", "best").collect()}
+    running = None
+    for t, v in enumerate(values):
+        assert got[t] == running, t
+        if v is not None:
+            running = v if running is None else max(running, v)
