@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.llm.text import documents, utf8
+from tallyframe.llm.text import documents, utf8, whole_keys
 from tallyframe.session import fresh_folder
 
 SCHEMA = "block bigint, ids binary, sizes binary, body binary"
@@ -80,3 +80,22 @@ def unpack(batch: pa.RecordBatch | pa.Table) -> Iterator[Block]:
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         data = np.frombuffer(pa.decompress(row["body"], int(offsets[-1]), "zstd"), np.uint8)
         yield Block(row["block"], pa.array(numbers[0], mask=numbers[1] == 0), data, offsets)
+
+
+def totals(questions: DataFrame, least: int = 1) -> DataFrame:
+    """Answer each row ``(key, block, n)`` with the sum of ``n`` over all blocks, where it is ``least`` or more.
+
+    A key has one row for each block that asks about it. ``new`` marks one row of each key.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_keys(batches):
+            key, first, which = np.unique(rows["key"].to_numpy(), return_index=True, return_inverse=True)
+            total = np.bincount(which, rows["n"].to_numpy(), len(key)).astype(np.int64)[which]
+            new = np.zeros(rows.num_rows, bool)
+            new[first] = True
+            made = pa.table({"key": rows["key"], "block": rows["block"], "n": pa.array(total), "new": pa.array(new)})
+            yield from made.filter(pa.array(total >= least)).to_batches()
+
+    sorted_rows = questions.select("key", "block", "n").repartition("key").sortWithinPartitions("key")
+    return sorted_rows.mapInArrow(answer, "key bigint, block bigint, n bigint, new boolean")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.llm.text import documents, map_slices, utf8
+from tallyframe.llm.text import documents, map_slices, spread, utf8
 from tallyframe.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -26,11 +26,6 @@ CACHED_WORDS = 150_000
 LONG_WORD = 32
 
 
-def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The indexes of all spans, one after another."""
-    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))
-
-
 class Pieces:
     """Pieces of a SentencePiece BPE model with byte fallback, and which two pieces merge into which."""
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import LOWER, SPACE, documents, map_slices, runs, utf8
+from tallyframe.llm.text import LOWER, SPACE, documents, map_slices, runs, utf8, whole_keys
 from tallyframe.operators.graph import connected_components
 from tallyframe.session import fresh_folder
 from tallyframe.sources.tables import read_table
@@ -164,25 +164,9 @@ def fingerprint_links(prints: DataFrame, distinct: int, distance: int = MAX_DIST
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Shards arrive one after another; one that runs on into the next batch waits for its rest.
-        left: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def links(shard: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
-            a, b = forest(value, shard, distance)
-            return pa.record_batch([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            shard = batch.column(0).to_numpy(zero_copy_only=False)
-            value = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
-            whole = int(np.searchsorted(shard, shard[-1]))
-            if whole or left and left[-1][0][-1] != shard[0]:
-                yield links(*(np.concatenate(x) for x in zip(*left, (shard[:whole], value[:whole]), strict=True)))
-                left = []
-            left.append((shard[whole:], value[whole:]))
-        if left:
-            yield links(*(np.concatenate(x) for x in zip(*left, strict=True)))
+        for rows in whole_keys(batches):
+            a, b = forest(rows["fingerprint"].to_numpy().view(np.uint64), rows["shard"].to_numpy(), distance)
+            yield pa.record_batch([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
     return dealt.mapInArrow(search, "a bigint, b bigint").distinct()
 

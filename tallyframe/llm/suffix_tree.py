@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.blocks import Block, pack, unpack
+from tallyframe.llm.blocks import Block, pack, totals, unpack
 from tallyframe.llm.text import LOWER, SPACE, fold, per_text, prefix_hash, runs, span_hash
 from tallyframe.session import fresh_folder
 from tallyframe.sources.tables import read_table
@@ -241,26 +241,11 @@ def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out:
                 key, which = np.unique(np.concatenate([k for k, _ in seen]), return_inverse=True)
                 n = np.bincount(which, np.concatenate([n for _, n in seen]), len(key)).astype(np.int64)
                 yield pa.record_batch(
-                    [pa.array(key.view(np.int64)), pa.array(np.full(len(key), block.key)), pa.array(n)], ["word", "block", "n"]
+                    [pa.array(key.view(np.int64)), pa.array(np.full(len(key), block.key)), pa.array(n)], ["key", "block", "n"]
                 )
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches))
-        if not rows.num_rows:
-            return
-        word, n = rows["word"].to_numpy(), rows["n"].to_numpy()
-        key, first, which = np.unique(word, return_index=True, return_inverse=True)
-        total = np.bincount(which, n, len(key)).astype(np.int64)[which]
-        new = np.zeros(len(word), bool)
-        new[first] = True
-        made = pa.table({"word": rows["word"], "block": rows["block"], "n": pa.array(total), "new": pa.array(new)})
-        yield from made.filter(pa.array(total > 0)).to_batches(1 << 16)
-
-    # All questions about a word meet in one partition, one row for each block that has it.
     folder = fresh_folder(spark, "word-counts")
-    blocks.mapInArrow(ask, "word bigint, block bigint, n bigint").repartition("word").mapInArrow(
-        answer, "word bigint, block bigint, n bigint, new boolean"
-    ).write.parquet(folder)
+    totals(blocks.mapInArrow(ask, "key bigint, block bigint, n bigint")).write.parquet(folder)
     counts = spark.read.parquet(folder)
     tokens, kinds = counts.where("new").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     texts = docs.where(fold("doc_id", folds) != held_out).count()
@@ -268,7 +253,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out:
     tree = spark.sparkContext.broadcast(train(blocks, folds, held_out, texts))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        word, n = right["word"].to_numpy(), right["n"].to_numpy()
+        word, n = right["key"].to_numpy(), right["n"].to_numpy()
         order = np.argsort(word.view(np.uint64))
         word, n = np.append(word.view(np.uint64)[order], np.uint64(0)), np.append(n[order], 0)
         chance = np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1)))
@@ -296,7 +281,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out:
         return pa.concat_tables(made)
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return blocks.groupBy("block").cogroup(counts.select("word", "block", "n").groupBy("block")).applyInArrow(score, schema)
+    return blocks.groupBy("block").cogroup(counts.select("key", "block", "n").groupBy("block")).applyInArrow(score, schema)
 
 
 def score_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

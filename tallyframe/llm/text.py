@@ -152,3 +152,28 @@ def per_text(values: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> np.
     total = np.concatenate([[0], np.cumsum(values)])
     cuts = np.searchsorted(starts, offsets)
     return total[cuts[1:]] - total[cuts[:-1]]
+
+
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The indexes of all spans, one after another."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))
+
+
+def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, re-cut so that no key is split between two pieces."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column(0).to_numpy()
+        cut = int(np.searchsorted(key, key[-1]))
+        if held and (cut or key[0] != last):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+        last = key[-1]
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
