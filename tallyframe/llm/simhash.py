@@ -196,6 +196,23 @@ def near_duplicates(
     return rows.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(
+    spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """One row, with all its columns, of each group of near-duplicates in ``docs``.
+
+    Rows are told apart by their place, so repeated and null ids do no harm;
+    ``docs`` must be a stored table, which numbers its rows alike at each read.
+    """
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = near_duplicates(spark, numbered.select(F.col(row).alias("doc_id"), "text"), words, distance)
+    first = groups.select(F.col("component_id").alias(row)).distinct()
+    return numbered.join(first, row, "left_semi").drop(row)
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, fingerprints as 16 hex digits."""
     found = near_duplicates(spark, read_table(spark, tables_dir, "documents"))
