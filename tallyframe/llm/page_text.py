@@ -12,10 +12,11 @@ library, and pages whose own markup names the article.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from importlib import resources
 
 import pyarrow as pa
@@ -31,7 +32,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-SILENT = frozenset("head script style noscript template svg math button select option textarea iframe object title".split())
+SILENT = frozenset("head svg math button select option object".split())
 CLOSES_P = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "body", "html", "li", "dt", "dd"}
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = {"ul", "ol", "menu", "dl", "table"}
@@ -50,6 +51,16 @@ NOISE = (
 MAIN = ("article", "content", "post", "entry", "story", "main", "body", "text")
 
 
+# Comments and declarations, elements whose content is no markup, tags (quoted values may hold ">"), and text.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
+    r"""|<(script|style|textarea|title|noscript|template|iframe)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1[^>]*>|\Z)"""
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>|<[/a-z][^<>]*\Z|([^<]+|<)""",
+    re.DOTALL | re.IGNORECASE,
+)
+ATTRIBUTE = re.compile(r"""([a-z][\w-]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""", re.IGNORECASE)
+
+
 @dataclass
 class Node:
     tag: str
@@ -62,17 +73,29 @@ class Node:
 
 
 @dataclass
-class Page(HTMLParser):
+class Page:
     """The block elements of a page in order, and its text by the block that holds it."""
 
     nodes: list[Node] = field(default_factory=lambda: [Node("html", -1, "none", False)])
     texts: list[tuple[int, str]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.open, self.pending, self.links, self.silent = [0], [], 0, []
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.open: list[int] = [0]
+        self.pending: list[str] = []
+        self.silent: list[str] = []
+        self.links = 0
+
+    def feed(self, html: str) -> None:
+        for m in TOKEN.finditer(html):
+            if m[5]:
+                self.handle_data(unescape(m[5]) if "&" in m[5] else m[5])
+            elif m[2]:
+                self.handle_endtag(m[3].lower())
+            elif m[3]:
+                self.handle_starttag(m[3].lower(), m[4])
+        self.flush()
+
+    def handle_starttag(self, tag: str, attributes: str) -> None:
         if tag == "body":
             self.silent = []
         if self.silent or tag in SILENT:
@@ -89,11 +112,8 @@ class Page(HTMLParser):
                 self.close_to(SIBLINGS[tag], HOLDERS)
             if tag == "hr":
                 return
-            names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
-            words = names.replace("-", " ").replace("_", " ").split()
-            noise = any(x in names for x in NOISE) or "ad" in words or "ads" in words
-            hint = "noise" if noise else "main" if any(x in names for x in MAIN) else "none"
-            self.nodes.append(Node(tag, self.open[-1], hint, any(k == "data-main" for k, _ in attrs)))
+            hint, marked = described(attributes) if attributes else ("none", False)
+            self.nodes.append(Node(tag, self.open[-1], hint, marked))
             self.open.append(len(self.nodes) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -130,12 +150,20 @@ class Page(HTMLParser):
         self.pending, self.links = [], 0
 
 
+def described(attributes: str) -> tuple[str, bool]:
+    """What the class, id and role of an element hint at, and whether it is marked as main text."""
+    found = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in ATTRIBUTE.finditer(attributes)]
+    names = " ".join(value for name, value in found if name in ("class", "id", "role"))
+    words = names.replace("-", " ").replace("_", " ").split()
+    noise = any(x in names for x in NOISE) or "ad" in words or "ads" in words
+    hint = "noise" if noise else "main" if any(x in names for x in MAIN) else "none"
+    return hint, any(name == "data-main" for name, _ in found)
+
+
 def parse(html: str) -> Page:
     """The page's tree, with the look of every node."""
     page = Page()
     page.feed(html)
-    page.close()
-    page.flush()
     nodes = page.nodes
     for node in reversed(nodes[1:]):
         nodes[node.parent].size += node.size
