@@ -178,20 +178,22 @@ def parse(html: str) -> Page:
 
 @dataclass
 class Potentials:
-    """Log tables: each look under both states, and a node's state given its parent's."""
+    """Log tables: each look under both states, and a node's state given its parent's, by kind of element."""
 
     looks: dict[str, tuple[float, float]]
-    pairs: list[list[float]]
+    pairs: dict[str, list[list[float]]]
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Probability of content for every node: sum-product up to the root and down again."""
-        pairs = [[math.exp(x) for x in row] for row in self.pairs]
+        tables = {kind: [[math.exp(x) for x in row] for row in table] for kind, table in self.pairs.items()}
+        joined = [tables.get(node.look[0], tables[""]) if node.look else tables[""] for node in nodes]
         own, up = [], []
         for node in nodes:
             a, b = (sum(self.looks.get(x, (0.0, 0.0))[s] for x in node.look) for s in (0, 1))
             own.append([1.0, math.exp(min(30.0, b - a))] if b < a + 30 else [math.exp(-30.0), 1.0])
         for i in range(len(nodes) - 1, 0, -1):
             a, b = own[i]
+            pairs = joined[i]
             message = [pairs[s][0] * a + pairs[s][1] * b for s in (0, 1)]
             total = message[0] + message[1]
             up.append([message[0] / total, message[1] / total])
@@ -205,7 +207,7 @@ class Potentials:
         out = [own[0][1] / (own[0][0] + own[0][1])]
         for i in range(1, len(nodes)):
             # The parent's belief without this node's own message.
-            chance = out[nodes[i].parent]
+            chance, pairs = out[nodes[i].parent], joined[i]
             a, b = (1 - chance) / max(up[i][0], 1e-300), chance / max(up[i][1], 1e-300)
             x = (a * pairs[0][0] + b * pairs[1][0]) * own[i][0]
             y = (a * pairs[0][1] + b * pairs[1][1]) * own[i][1]
@@ -232,7 +234,8 @@ def count(nodes: list[Node]) -> Counter[tuple[str, int]]:
     for node, state in zip(nodes, states, strict=True):
         out.update((look, int(state)) for look in node.look)
         if node.parent >= 0:
-            out[f"pair:{int(states[node.parent])}", int(state)] += 1
+            for kind in {"", *node.look[:1]}:
+                out[f"pair:{kind}:{int(states[node.parent])}", int(state)] += 1
     return out
 
 
@@ -268,10 +271,10 @@ def learn(pages: DataFrame) -> Potentials:
         return tuple(math.log((n.get((look, s), 0) + 0.5) / (total[s] + 4)) for s in (0, 1))
 
     looks = {x: table(x, x.split(":")[0] + ":") for x in {x for x, _ in n} if not x.startswith("pair:")}
-    pairs = []
-    for parent in (0, 1):
-        row = [n.get((f"pair:{parent}", s), 0) + 0.5 for s in (0, 1)]
-        pairs.append([math.log(x / sum(row)) for x in row])
+    pairs = {}
+    for kind in {"", *(x for x in looks if x.startswith("tag:"))}:
+        rows = [[n.get((f"pair:{kind}:{parent}", s), 0) + 0.5 for s in (0, 1)] for parent in (0, 1)]
+        pairs[kind] = [[math.log(x / sum(row)) for x in row] for row in rows]
     return Potentials(looks, pairs)
 
 

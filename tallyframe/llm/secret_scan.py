@@ -37,7 +37,7 @@ ALLOWED = (
     r".*(?:0123456789|abcdefgh|ABCDEFGH).*",  # alphabets
 )
 
-_PLOGP = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
+_PLOGP = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 2)]
 
 SPANS = "array<struct<kind string, start int, end int>>"
 

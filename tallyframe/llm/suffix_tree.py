@@ -5,8 +5,9 @@ word at most. Contexts of up to ``DEPTH`` symbols are candidates if they are
 frequent enough, and stay only if the symbols after them depart clearly from
 those after their own suffix. Distributions are smoothed towards the suffix's.
 A text is scored symbol by symbol in the state of its longest retained suffix.
-A word seen in training is its own deepest context: its frequency is smoothed
-towards the tree's probability of its spelling, by the number of distinct words.
+Words seen in training are states of their own: a word's frequency after the
+word before it is smoothed towards its overall frequency, and this towards the
+tree's probability of its spelling, by the number of distinct words.
 
 Each text is its words, lower-cased, and one end mark. As a plain baseline, the
 texts also get the smoothed frequency of their words among all training tokens.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.blocks import Block, pack, totals, unpack
-from tallyframe.llm.text import LOWER, SPACE, fold, per_text, prefix_hash, runs, span_hash
+from tallyframe.llm.text import LOWER, SPACE, fold, mix, per_text, prefix_hash, runs, span_hash
 from tallyframe.session import fresh_folder
 from tallyframe.sources.tables import read_table
 
@@ -34,7 +35,11 @@ DEPTH = 7
 LEAST_SHARE = 2e-5
 # Gain in log-likelihood, in nats, that keeps a context.
 DIVERGENCE = 12.0
+# Least weight of a word's overall frequency against its frequency after another word.
+CONTEXT_WEIGHT = 6.0
 WORD_END, TEXT_END = 32, 10  # neither occurs in a word
+# Stands for the start of a text before its first word, and for its end after the last.
+EDGE = np.uint64(0x5851F42D4C957F2D)
 
 
 @dataclass
@@ -55,7 +60,7 @@ def slices(block: Block) -> Iterator[Words]:
         offsets = block.offsets[start : stop + 1] - block.offsets[start]
         data = LOWER[block.data[block.offsets[start] : block.offsets[stop]]]
         starts, ends = runs(~SPACE[data], offsets)
-        yield Words(span_hash(prefix_hash(data), starts, ends), starts, ends, data, offsets, start)
+        yield Words(span_hash(prefix_hash(data), starts, ends) | np.uint64(1), starts, ends, data, offsets, start)
         start = stop
 
 
@@ -80,6 +85,22 @@ def grams(words: Words, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return code[place > 0], np.repeat(weight, length + 1)
 
 
+def followed(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each word, then before each text's end; keys of both together; and their texts.
+
+    Keys of pairs are even, those of words odd.
+    """
+    text = np.searchsorted(words.offsets, words.starts, "right") - 1
+    before = np.append(EDGE, words.hashes)[: len(text)]
+    before[np.diff(text, prepend=-1) > 0] = EDGE
+    last = np.full(len(words.offsets) - 1, EDGE)
+    last[text] = words.hashes
+    before = np.concatenate([before, last])
+    after = np.concatenate([words.hashes, np.full(len(last), EDGE)])
+    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + after) & ~np.uint64(1)
+    return before, pair, np.concatenate([text, np.arange(len(last))])
+
+
 @dataclass
 class SuffixTree:
     """The tree as an automaton: next state and log10 probability for every state and symbol class."""
@@ -219,6 +240,11 @@ def training(block: Block, folds: int, held_out: int) -> np.ndarray:
     return np.array([crc32(b"" if x is None else str(x).encode()) % folds != held_out for x in block.ids.to_pylist()], bool)
 
 
+def log_sum(count: np.ndarray, log: np.ndarray) -> np.ndarray:
+    """log10 of a count plus a number given by its log10, which may be too small to write out."""
+    return np.where(count > 0, np.log10(np.maximum(count, 1) + 10.0**log), log)
+
+
 def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame:
     """Scores of every row of ``docs``, learned from all folds but ``held_out``.
 
@@ -232,12 +258,12 @@ def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in unpack(batch):
-                learned, seen, tokens = training(block, folds, held_out), [], 0
+                learned, seen = training(block, folds, held_out), []
                 for words in slices(block):
-                    text = np.searchsorted(words.offsets, words.starts, "right") - 1 + words.first
-                    key, which = np.unique(words.hashes, return_inverse=True)
+                    _, pair, text = followed(words)
+                    text = np.concatenate([text[: len(words.hashes)], text]) + words.first
+                    key, which = np.unique(np.concatenate([words.hashes, pair]), return_inverse=True)
                     seen.append((key, np.bincount(which, learned[text], len(key)).astype(np.int64)))
-                    tokens += int(learned[text].sum())
                 key, which = np.unique(np.concatenate([k for k, _ in seen]), return_inverse=True)
                 n = np.bincount(which, np.concatenate([n for _, n in seen]), len(key)).astype(np.int64)
                 yield pa.record_batch(
@@ -247,7 +273,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out:
     folder = fresh_folder(spark, "word-counts")
     totals(blocks.mapInArrow(ask, "key bigint, block bigint, n bigint")).write.parquet(folder)
     counts = spark.read.parquet(folder)
-    tokens, kinds = counts.where("new").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    tokens, kinds = counts.where(F.col("new") & (F.col("key") % 2 != 0)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     texts = docs.where(fold("doc_id", folds) != held_out).count()
     tokens, kinds = tokens + texts, kinds + (texts > 0)
     tree = spark.sparkContext.broadcast(train(blocks, folds, held_out, texts))
@@ -264,11 +290,21 @@ def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out:
         made = []
         for block in unpack(left):
             for words in slices(block):
-                at = np.minimum(np.searchsorted(word[:-1], words.hashes), max(0, len(word) - 2))
-                at = np.where(word[at] == words.hashes, at, len(word) - 1)
-                mixed = np.log10((n[at] + kinds * 10.0 ** tree.value.score(words) + 1e-300) / max(1, tokens + kinds))
-                mixed = mixed if tokens else tree.value.score(words)
-                sums = [per_text(x, words.starts, words.offsets) for x in (n[at] > 0, chance[at], mixed)]
+                before, pair, text = followed(words)
+
+                def seen(keys: np.ndarray) -> np.ndarray:
+                    at = np.minimum(np.searchsorted(word[:-1], keys), max(0, len(word) - 2))
+                    return np.where(word[at] == keys, at, len(word) - 1)
+
+                at, ends = seen(words.hashes), len(text) - len(words.hashes)
+                spelled = tree.value.score(words)
+                if tokens:
+                    spelled = log_sum(n[at], np.log10(max(1, kinds)) + spelled) - np.log10(tokens + kinds)
+                context = np.where(before == EDGE, texts, n[seen(before)])
+                weight = CONTEXT_WEIGHT + 0.5 * context**0.75
+                alone = np.concatenate([spelled, np.full(ends, last)])
+                mixed = log_sum(n[seen(pair)], np.log10(weight) + alone) - np.log10(context + weight)
+                sums = [per_text(x, words.starts, words.offsets) for x in (n[at] > 0, chance[at])]
                 size = np.diff(np.searchsorted(words.starts, words.offsets)) + 1
                 made.append(pa.table({
                     "doc_id": block.ids.slice(words.first, len(size)),
@@ -276,7 +312,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out:
                     "n_known": sums[0].astype(np.int64) + (texts > 0),
                     "train_tokens": np.full(len(size), tokens),
                     "base_score": sums[1] + end,
-                    "score": sums[2] + last,
+                    "score": np.bincount(text, mixed, ends),
                 }))
         return pa.concat_tables(made)
 

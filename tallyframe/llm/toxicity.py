@@ -225,7 +225,8 @@ def _summary(texts: pa.Array, field: Field) -> tuple[np.ndarray, np.ndarray, np.
     likely = chance >= 0.5
     at, chance = at[likely], chance[likely]
     text = np.searchsorted(found.texts, at, "right") - 1
-    total, top = np.bincount(text, chance * field.evidence(found.words[at]), len(texts)), np.zeros(len(texts))
+    total, top = np.zeros(len(texts)), np.zeros(len(texts))
+    np.add.at(total, text, chance * field.evidence(found.words[at]))
     np.maximum.at(top, text, chance)
     z = field.curve[0] + field.curve[1] * top + field.curve[2] * np.log1p(total)
     return total, top, 1 / (1 + np.exp(-z)), found, np.sort(at)
