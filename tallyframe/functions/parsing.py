@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Text that stands for a missing value, compared after lower-casing.
 MISSING_TOKENS = ("", "na", "n/a", "nan", "null")
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-QUANTITY_PATTERN = r"^-?[0-9]+$"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+QUANTITY_PATTERN = r"^-?[0-9]+\z"
 PRICE_TYPE = "decimal(20,2)"
 REVENUE_TYPE = "decimal(38,2)"
 

@@ -59,7 +59,7 @@ def summary_columns(revenue: Column) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("total_transactions"),
         F.coalesce(F.sum(revenue), F.lit(0).cast(REVENUE_TYPE)).cast(REVENUE_TYPE).alias("total_revenue"),
-        F.avg(revenue).cast("double").alias("average_revenue"),
+        (F.sum(revenue).cast("double") / F.nullif(F.count(revenue), F.lit(0))).alias("average_revenue"),
     ]
 
 

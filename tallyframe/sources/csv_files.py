@@ -90,7 +90,7 @@ def read_csv_by_header(
         )
     frames = []
     for group_files in groups.values():
-        reader = spark.read.option("header", True).option("inferSchema", False)
+        reader = spark.read.options(header=True, inferSchema=False, escape='"')
         frames.append(reader.csv(sorted(group_files)).select(*wanted))
     out = frames[0]
     for frame in frames[1:]:
@@ -102,5 +102,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header, replacing whatever ``path`` held.
 
     Spark writes a folder of part files in parallel; no order is promised.
+    Values keep their surrounding spaces, and quotes inside them are doubled.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)

@@ -6,9 +6,13 @@ from decimal import Decimal
 import pytest
 from compare import assert_same_rows, duckdb_for, duckdb_rows, spark_rows
 
+from pyspark.sql import functions as F
+
+from tallyframe.functions import parsing
 from tallyframe.functions.parsing import parse_transactions
 from tallyframe.plans.oracle import load_sql
 from tallyframe.plans.rules import engine as E
+from tallyframe.sources.csv_files import read_csv_by_header, write_csv
 
 JOBS = [
     ("classify_transactions_draft", E.classify_transactions_draft_job, False),
@@ -148,3 +152,20 @@ def test_file_without_header_is_an_error(spark, tmp_path):
     (src / "b.csv").write_text("B1,5,5\n")
     with pytest.raises(ValueError, match="no header"):
         E.read_transactions_csv(spark, str(src))
+
+
+def test_line_break_is_invalid_and_mean_is_exact(spark):
+    rows = spark.createDataFrame([("12\n", "1"), ("12", "1\n"), ("12", "1")], "price string, quantity string")
+    price, quantity = parsing.clean_field(F.col("price")), parsing.clean_field(F.col("quantity"))
+    whole = price.rlike(parsing.PRICE_PATTERN) & quantity.rlike(parsing.QUANTITY_PATTERN)
+    assert rows.where(whole).count() == 1
+    revenues = spark.sql("SELECT explode(array(0.01, 0.00, 0.00)) AS r").select(F.col("r").cast("decimal(38,2)").alias("revenue"))
+    assert abs(E.classification_summary(revenues).first().average_revenue - 0.01 / 3) < 1e-12
+    assert E.classification_summary(revenues.limit(0)).first().average_revenue is None
+
+
+def test_quoted_and_padded_values_survive_a_round_trip(spark, tmp_path):
+    values = ['A "x", y', " B1 ", "plain", '"', "a,b"]
+    write_csv(spark.createDataFrame([(v, "1") for v in values], "transaction_id string, price string"), str(tmp_path / "out"))
+    back = read_csv_by_header(spark, str(tmp_path / "out"), ["price", "transaction_id"])
+    assert sorted(r.transaction_id for r in back.collect()) == sorted(values)
