@@ -16,11 +16,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.llm.text import documents, utf8, whole_keys
 from tallyframe.session import fresh_folder
 
-SCHEMA = "block bigint, ids binary, sizes binary, body binary"
+SCHEMA = "block bigint, length bigint, ids binary, sizes binary, body binary"
+# Text whose questions make up one pool.
+POOL_BYTES = 4 << 20
 
 
 @dataclass
@@ -50,7 +53,8 @@ def pack(spark: SparkSession, docs: DataFrame, block_bytes: int) -> DataFrame:
             known = ids.is_valid().to_numpy(zero_copy_only=False).astype(np.int64)
             numbers = np.stack([ids.fill_null(0).to_numpy(), known])
             row = [numbers.tobytes(), np.diff(offsets).tobytes(), pa.compress(data.tobytes(), "zstd", asbytes=True)]
-            return pa.record_batch([pa.array([key]), *[pa.array([x], pa.binary()) for x in row]], ["block", "ids", "sizes", "body"])
+            parts = [pa.array([key]), pa.array([len(data)]), *[pa.array([x], pa.binary()) for x in row]]
+            return pa.record_batch(parts, ["block", "length", "ids", "sizes", "body"])
 
         for batch in batches:
             start = 0
@@ -99,3 +103,49 @@ def totals(questions: DataFrame, least: int = 1) -> DataFrame:
 
     sorted_rows = questions.select("key", "block", "n").repartition("key").sortWithinPartitions("key")
     return sorted_rows.mapInArrow(answer, "key bigint, block bigint, n bigint, new boolean")
+
+
+def pools(blocks: DataFrame) -> int:
+    """Into how many pools the questions of all blocks are dealt, so that each fits in a task."""
+    return max(1, -(-(blocks.agg(F.sum("length")).first()[0] or 0) // POOL_BYTES))
+
+
+def ask(block: int, keys: np.ndarray, n: np.ndarray, count: int) -> pa.RecordBatch:
+    """Questions of a block about distinct, ascending hashes: one row for each of ``count`` pools it has keys in."""
+    pool = ((keys >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+    cuts = np.append(np.flatnonzero(np.diff(pool, prepend=-1)), len(pool))
+    packed = [binary(keys, cuts), binary(n.astype(np.uint32), cuts)]
+    return pa.record_batch([pa.array(pool[cuts[:-1]]), pa.array(np.full(len(cuts) - 1, block)), *packed], ["pool", "block", "keys", "n"])
+
+
+def pooled_totals(questions: DataFrame) -> DataFrame:
+    """Answer the rows of :func:`ask` with the sums of ``n`` over all blocks, in the order of their keys.
+
+    ``total`` and ``kinds`` are the sum and the number of the pool's odd keys with a
+    sum above zero; they stand in one row of each pool and are zero in the others.
+    """
+
+    def answer(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        sizes = pc.binary_length(rows["keys"]).to_numpy().astype(np.int64) // 8
+        key, which = np.unique(np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64), return_inverse=True)
+        n = np.frombuffer(b"".join(rows["n"].to_pylist()), np.uint32)
+        total = np.bincount(which, n, len(key)).astype(np.int64)
+        odd = total[key % np.uint64(2) == 1]
+        once = np.zeros((2, rows.num_rows), np.int64)
+        once[:, 0] = odd.sum(), np.count_nonzero(odd)
+        made = binary(total[which], np.append(0, np.cumsum(sizes)))
+        return pa.table({"pool": rows["pool"], "block": rows["block"], "n": made, "total": once[0], "kinds": once[1]})
+
+    return questions.groupBy("pool").applyInArrow(answer, "pool bigint, block bigint, n binary, total bigint, kinds bigint")
+
+
+def answers(rows: pa.Table) -> np.ndarray:
+    """All sums for one block, in the ascending order of its keys."""
+    return np.frombuffer(b"".join(rows.sort_by("pool")["n"].to_pylist()), np.int64)
+
+
+def binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The values between each two cuts as one binary value."""
+    ends = pa.py_buffer((cuts * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, ends, pa.py_buffer(np.ascontiguousarray(values))])

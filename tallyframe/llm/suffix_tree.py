@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.blocks import Block, pack, totals, unpack
+from tallyframe.llm.blocks import Block, answers, ask, pack, pooled_totals, pools, unpack
 from tallyframe.llm.text import LOWER, SPACE, fold, mix, per_text, prefix_hash, runs, span_hash
 from tallyframe.session import fresh_folder
 from tallyframe.sources.tables import read_table
@@ -101,6 +101,22 @@ def followed(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return before, pair, np.concatenate([text, np.arange(len(last))])
 
 
+def vocabulary(block: Block, learned: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The block's distinct words and pairs of words, ascending, and how often the learned texts have each."""
+    keys, sums = [], []
+    for words in slices(block):
+        _, pair, text = followed(words)
+        key, which = np.unique(np.concatenate([words.hashes, pair]), return_inverse=True)
+        keys.append(key)
+        if learned is not None:
+            weight = learned[np.concatenate([text[: len(words.hashes)], text]) + words.first]
+            sums.append(np.bincount(which, weight, len(key)))
+    if learned is None:
+        return np.unique(np.concatenate(keys)), np.zeros(0)
+    key, which = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.bincount(which, np.concatenate(sums), len(key))
+
+
 @dataclass
 class SuffixTree:
     """The tree as an automaton: next state and log10 probability for every state and symbol class."""
@@ -197,13 +213,13 @@ def train(blocks: DataFrame, folds: int, held_out: int, texts: int) -> SuffixTre
             for block in unpack(batch):
                 learned = training(block, folds, held_out)
                 for words in slices(block):
-                    # Distinct words are spelled once, weighted by how often they occur.
+                    # The tree spells words not seen before, so distinct words count once here, however frequent.
                     text = np.searchsorted(words.offsets, words.starts, "right") - 1 + words.first
                     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
                     n = np.bincount(which, learned[text], len(first))
-                    first, n = first[n > 0], n[n > 0]
+                    first = first[n > 0]
                     one = Words(words.hashes[first], words.starts[first], words.ends[first], words.data, words.offsets, 0)
-                    code, weight = grams(one, n)
+                    code, weight = grams(one, np.ones(len(first)))
                     code, which = np.unique(code, return_inverse=True)
                     total = np.bincount(which, weight, len(code)).astype(np.int64)
                     yield pa.record_batch([pa.array(code.view(np.int64)), pa.array(total)], ["code", "n"])
@@ -255,40 +271,32 @@ def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out:
     """
     blocks = pack(spark, docs, BLOCK_BYTES)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    count = pools(blocks)
+
+    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in unpack(batch):
-                learned, seen = training(block, folds, held_out), []
-                for words in slices(block):
-                    _, pair, text = followed(words)
-                    text = np.concatenate([text[: len(words.hashes)], text]) + words.first
-                    key, which = np.unique(np.concatenate([words.hashes, pair]), return_inverse=True)
-                    seen.append((key, np.bincount(which, learned[text], len(key)).astype(np.int64)))
-                key, which = np.unique(np.concatenate([k for k, _ in seen]), return_inverse=True)
-                n = np.bincount(which, np.concatenate([n for _, n in seen]), len(key)).astype(np.int64)
-                yield pa.record_batch(
-                    [pa.array(key.view(np.int64)), pa.array(np.full(len(key), block.key)), pa.array(n)], ["key", "block", "n"]
-                )
+                yield ask(block.key, *vocabulary(block, training(block, folds, held_out)), count)
 
     folder = fresh_folder(spark, "word-counts")
-    totals(blocks.mapInArrow(ask, "key bigint, block bigint, n bigint")).write.parquet(folder)
+    pooled_totals(blocks.mapInArrow(questions, "pool bigint, block bigint, keys binary, n binary")).write.parquet(folder)
     counts = spark.read.parquet(folder)
-    tokens, kinds = counts.where(F.col("new") & (F.col("key") % 2 != 0)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    tokens, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     texts = docs.where(fold("doc_id", folds) != held_out).count()
     tokens, kinds = tokens + texts, kinds + (texts > 0)
     tree = spark.sparkContext.broadcast(train(blocks, folds, held_out, texts))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        word, n = right["key"].to_numpy(), right["n"].to_numpy()
-        order = np.argsort(word.view(np.uint64))
-        word, n = np.append(word.view(np.uint64)[order], np.uint64(0)), np.append(n[order], 0)
+        blocks = list(unpack(left))
+        word = np.append(vocabulary(blocks[0])[0], np.uint64(0))
+        n = np.append(answers(right), 0)
         chance = np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1)))
         end = float(np.log10((texts + 0.5) / (tokens + 0.5 * (kinds + 1))))
         last = tree.value.text_end
         if tokens:
             last = float(np.log10((texts + kinds * 10.0**last) / (tokens + kinds)))
         made = []
-        for block in unpack(left):
+        for block in blocks:
             for words in slices(block):
                 before, pair, text = followed(words)
 
@@ -317,7 +325,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out:
         return pa.concat_tables(made)
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return blocks.groupBy("block").cogroup(counts.select("key", "block", "n").groupBy("block")).applyInArrow(score, schema)
+    return blocks.groupBy("block").cogroup(counts.select("pool", "block", "n").groupBy("block")).applyInArrow(score, schema)
 
 
 def score_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
