@@ -16,12 +16,12 @@ contributions, so only the dates present in a batch ever change.
 from __future__ import annotations
 
 import os
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.money import line_revenue
-from tallyframe.functions.timeparts import utc_date
 from tallyframe.operators.dedup import latest_per_key_checked
 from tallyframe.sources.change_log import (
     BUCKET,
@@ -113,35 +113,38 @@ def conflicting_latest_lines_job(spark: SparkSession, tables_dir: str) -> DataFr
     return conflicting_latest_lines(read_table(spark, tables_dir, "order_lines"))
 
 
-def apply_daily_revenue_batch(spark: SparkSession, batch: DataFrame, contributions_path: str) -> None:
-    """Write a batch's daily revenue contributions, replacing those of its load dates.
+def apply_daily_revenue_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_id: str) -> None:
+    """Count a batch into the daily revenue table, and refresh only the dates it holds.
 
-    A batch must hold whole UTC load dates (as batches by load date do).
+    ``batch_id`` names the delivery. Batches with different names add up, whatever
+    load dates they share; applying a batch again under its name changes nothing.
     """
-    contributions = batch.groupBy(utc_date("loaded_at").alias("load_date"), "order_date").agg(
+    folders = sales_folders(folder)
+    contributions = batch.groupBy("order_date").agg(
         F.sum(line_revenue()).alias("daily_revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    contributions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "load_date"
-    ).parquet(contributions_path)
-
-
-def daily_revenue_table(spark: SparkSession, contributions_path: str) -> DataFrame:
-    """Daily revenue, line count and last load time per order_date from all contributions."""
-    contributions = spark.read.parquet(contributions_path)
-    return contributions.groupBy("order_date").agg(
+    own = os.path.join(folders["contributions"], f"batch={quote(batch_id, safe='')}")
+    contributions.write.mode("overwrite").parquet(own)
+    dates = spark.read.parquet(own).select(F.col("order_date").alias("_date"))
+    stored = spark.read.schema(contributions.schema).parquet(folders["contributions"])
+    touched = stored.join(dates, stored.order_date.eqNullSafe(dates["_date"]), "left_semi")
+    daily = touched.groupBy("order_date").agg(
         F.sum("daily_revenue").alias("daily_revenue"),
         F.sum("lines").alias("lines"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
+    # One file a date: each date is replaced on its own.
+    daily.repartition("order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "order_date"
+    ).parquet(folders["daily"])
 
 
-def write_daily_revenue_table(spark: SparkSession, contributions_path: str, table_path: str) -> DataFrame:
-    """Materialise the daily table and return it as written."""
-    daily_revenue_table(spark, contributions_path).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+def daily_revenue_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue, line count and last load time per order_date, as last refreshed."""
+    table = spark.read.parquet(sales_folders(folder)["daily"])
+    return table.select(F.col("order_date").cast("date").alias("order_date"), "daily_revenue", "lines", "last_loaded_at")
 
 
 def sales_folders(folder: str) -> dict[str, str]:

@@ -4,10 +4,9 @@ Every pipeline takes a streaming DataFrame, keeps its progress and state in a
 checkpoint folder, and writes exactly once, so it can be stopped and restarted
 at any point without losing or repeating rows:
 
-* Ingestion appends to a Parquet table partitioned by a date, dropping repeats
-  with ``dropDuplicatesWithinWatermark``. The watermark is on the *arrival*
-  column the stream is ordered by, so no row is ever late for it; repeats are
-  identical rows and therefore arrive together.
+* Ingestion appends to a Parquet table partitioned by a date. Each micro-batch
+  leaves out the keys that its dates' partitions already hold, so a row is kept
+  however late it arrives, and a replayed batch adds nothing.
 * Continuous aggregates run in update mode. Each micro-batch's changed rows
   are written to a change log under their batch id (a replayed batch rewrites
   its own folder), and the result is the newest row per key.
@@ -19,6 +18,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from tallyframe.functions.rules import transaction_category
 from tallyframe.functions.timeparts import utc_date
 from tallyframe.plans.telecom.calls import data_volume, voice_seconds
 from tallyframe.plans.sensors.readings import counted_value
+from tallyframe.sources.change_log import read_log
 
 
 # ------------------------------------------------------------------ sources
@@ -63,45 +65,58 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 # --------------------------------------------------------------- ingestion
 
 
+def append_new_keys(batch: DataFrame, key: Sequence[str], date_col: str, table_path: str) -> None:
+    """Append the rows whose ``key`` the table lacks, reading only the date partitions the batch falls in."""
+    rows = batch.dropDuplicates(list(key))
+    stored = read_log(batch.sparkSession, table_path)
+    if stored is not None:
+        # At most one value for each calendar day.
+        dates = [r[0] for r in batch.select(date_col).distinct().collect()]
+        there = F.col(date_col).isin([d for d in dates if d is not None])
+        if None in dates:
+            there = there | F.col(date_col).isNull()
+        known = stored.where(there).select(*[F.col(k).alias(f"_known_{k}") for k in key])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in key])
+        rows = rows.join(known, same, "left_anti")
+    rows.write.mode("append").partitionBy(date_col).parquet(table_path)
+
+
 def deduplicated_ingest(
     stream: DataFrame,
     key: Sequence[str],
-    arrival_col: str,
     date_col: str,
     date_source: str,
     table_path: str,
     checkpoint_path: str,
-    delay: str = "1 hour",
+    trigger: dict[str, object] | None = None,
 ) -> StreamingQuery:
-    """Append distinct rows (by ``key``) to ``table_path``, partitioned by ``date_col``."""
-    rows = (
-        stream.withWatermark(arrival_col, delay)
-        .dropDuplicatesWithinWatermark(list(key))
-        .withColumn(date_col, utc_date(date_source))
-    )
+    """Append distinct rows (by ``key``) to ``table_path``, partitioned by ``date_col``.
+
+    Repeats of a key must share its date. ``trigger`` is passed to Spark, such as
+    ``{"processingTime": "1 minute"}`` to keep running; by default the query stops
+    once it has caught up.
+    """
     return (
-        rows.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint_path)
-        .partitionBy(date_col)
-        .outputMode("append")
-        .trigger(availableNow=True)
+        stream.withColumn(date_col, utc_date(date_source))
+        .writeStream.option("checkpointLocation", checkpoint_path)
+        .foreachBatch(lambda batch, _: append_new_keys(batch, key, date_col, table_path))
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def ingest_call_records(stream: DataFrame, table_path: str, checkpoint_path: str) -> StreamingQuery:
+def ingest_call_records(
+    stream: DataFrame, table_path: str, checkpoint_path: str, trigger: dict[str, object] | None = None
+) -> StreamingQuery:
     """Call records, once per record_id, into a table partitioned by call_date."""
-    return deduplicated_ingest(
-        stream, ["record_id"], "ingested_at", "call_date", "started_at", table_path, checkpoint_path
-    )
+    return deduplicated_ingest(stream, ["record_id"], "call_date", "started_at", table_path, checkpoint_path, trigger)
 
 
-def ingest_sensor_readings(stream: DataFrame, table_path: str, checkpoint_path: str) -> StreamingQuery:
+def ingest_sensor_readings(
+    stream: DataFrame, table_path: str, checkpoint_path: str, trigger: dict[str, object] | None = None
+) -> StreamingQuery:
     """Sensor readings, once per (sensor_id, ts), into a table partitioned by reading_date."""
-    return deduplicated_ingest(
-        stream, ["sensor_id", "ts"], "arrived_at", "reading_date", "ts", table_path, checkpoint_path
-    )
+    return deduplicated_ingest(stream, ["sensor_id", "ts"], "reading_date", "ts", table_path, checkpoint_path, trigger)
 
 
 # ----------------------------------------------------- continuous aggregates

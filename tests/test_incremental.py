@@ -46,13 +46,19 @@ def test_sales_upsert_is_split_and_rerun_independent(spark, tmp_path):
     assert sorted(r[0] for r in inc.quarantined_sales_keys(spark, whole).collect()) == [2, 2]
 
 
-def test_daily_revenue_batches_replace_their_own_dates(spark, tmp_path):
-    lines = _lines(spark)
-    path = str(tmp_path / "contrib")
-    for day in (1, 2, 4, 2):
-        inc.apply_daily_revenue_batch(spark, lines.where(lines.loaded_at.cast("date") == dt.date(2024, 3, day)), path)
-    got = {str(r[0]): (r[1], r[2]) for r in inc.daily_revenue_table(spark, path).collect()}
-    assert got == {"2024-03-01": (20 + 20 + 5 + 15 + 10 + 90, 6), "None": (None, 1)}
+def test_daily_revenue_batches_add_up_and_reruns_change_nothing(spark, tmp_path):
+    lines, folder = _lines(spark), str(tmp_path / "sales")
+    # Load date 1 arrives in two deliveries, and the last two are applied again.
+    parts = {
+        "1a": (lines.line_no == 1) & (lines.loaded_at == _t(1)),
+        "1b": (lines.line_no == 2) & (lines.loaded_at == _t(1)),
+        "2": lines.loaded_at == _t(2),
+        "4": lines.loaded_at == _t(4),
+    }
+    for name in ("1a", "1b", "2", "4", "1b", "4"):
+        inc.apply_daily_revenue_batch(spark, lines.where(parts[name]), folder, name)
+    got = {str(r[0]): (r[1], r[2], r[3]) for r in inc.daily_revenue_table(spark, folder).collect()}
+    assert got == {"2024-03-01": (20 + 20 + 5 + 15 + 10 + 90, 6, _t(4)), "None": (None, 1, _t(4))}
 
 
 LEDGER = "entry_id bigint, account_id string, booked_at timestamp, amount bigint, channel string, memo string"

@@ -39,6 +39,18 @@ def test_ingest_and_rollup_across_restarts(spark, tmp_path):
     assert emitted == [(_at(10), 2, 1.0, 3.0, 2.0)]
 
 
+def test_ingest_keeps_files_hours_out_of_order_and_drops_repeats(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    first = ("S", _at(12), 1.0, "C", _at(12, 1))
+    late = ("S", _at(8), 2.0, "C", _at(9))
+    for i, rows in enumerate([[first], [late, late, first], [late]]):
+        _land(spark, landing, f"run{i}", rows)
+        stream = P.file_stream(spark, landing, SCHEMA)
+        P.run_until_caught_up(P.ingest_sensor_readings(stream, table, str(tmp_path / "checkpoint")))
+    P.append_new_keys(spark.read.parquet(table), ["sensor_id", "ts"], "reading_date", table)  # a replayed batch
+    assert sorted(r["value"] for r in spark.read.parquet(table).collect()) == [1.0, 2.0]
+
+
 LINES = "order_id bigint, line_no int, order_date date, customer_id string, region string, product string, quantity int, price int, loaded_at timestamp"
 
 
