@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.exact import percent_change
 from tallyframe.functions.money import line_revenue
 from tallyframe.functions.rules import customer_segment, trend_label
+from tallyframe.functions.sketches import approx_distinct
 from tallyframe.operators.dedup import duplicate_keys_with_times
 from tallyframe.operators.graph import neighbor_pairs
 from tallyframe.operators.ranking import positions_within_groups, top_k
@@ -277,16 +278,14 @@ def products_bought_together(sales: DataFrame, min_orders: int = 2, tile: int =
 # ------------------------------------------------------- approximate figures
 
 
-def approx_distinct_customers_by_region(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct customers per region (HyperLogLog sketch) with the exact line count.
+def approx_distinct_customers_by_region(sales: DataFrame) -> DataFrame:
+    """Estimated distinct customers per region (exact for small counts), with the exact line count.
 
     Sketches merge map-side, so a region with a very large share of the lines
     costs one small sketch per task rather than a shuffle of its customer ids.
-    Small counts stay exact (the sketch's list mode); at ``lg_config_k = 14``
-    the relative standard error is about 0.8%.
     """
     return sales.groupBy("region").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("approx_customers"),
+        approx_distinct("customer_id").alias("approx_customers"),
         F.count(F.lit(1)).alias("lines"),
     )
 

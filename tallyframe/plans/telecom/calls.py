@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.sketches import approx_distinct
 from tallyframe.functions.timeparts import utc_hour
 from tallyframe.operators.ranking import top_k
 from tallyframe.sources.tables import read_table
@@ -73,15 +74,10 @@ def top_callees_per_subscriber(calls: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def approx_distinct_callees(calls: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct callees per caller, with the exact row count.
-
-    A HyperLogLog sketch (``hll_sketch_agg``) is merged map-side; it stays in
-    its exact list mode for small counts, and at ``lg_config_k = 14`` its
-    relative standard error is about 0.8%.
-    """
+def approx_distinct_callees(calls: DataFrame) -> DataFrame:
+    """Estimated distinct callees per caller (exact for small counts), with the exact row count."""
     return calls.groupBy("caller").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("callee", lg_config_k)).alias("approx_callees"),
+        approx_distinct("callee").alias("approx_callees"),
         F.count(F.lit(1)).alias("records"),
     )
 

@@ -6,12 +6,12 @@ import os
 
 import pytest
 from compare import assert_same_rows, duckdb_for, duckdb_rows, spark_rows
+from pyspark.sql import functions as F
 
 from tallyframe.operators.sequences import block_window, row_frame_blocks, with_ordinal
 from tallyframe.plans.oracle import load_sql
 from tallyframe.plans.sensors import readings as S
 from tallyframe.plans.telecom import calls as T
-from pyspark.sql import functions as F
 
 JOBS = [
     ("tallyframe.plans.telecom", "subscriber_usage_in_range", T.subscriber_usage_in_range_job),
@@ -36,6 +36,15 @@ def test_job_matches_sql(spark, data_root, dataset, pkg, name, job):
     assert_same_rows(got, want, label=f"{name}@{dataset}")
 
 
+def test_small_distinct_counts_are_exact(spark):
+    # 20,000 callers with 100 callees each, one of them the empty string, and a null that does not count.
+    n = F.col("id") % 101
+    callee = F.when(n == 0, F.lit("")).when(n < 100, F.concat_ws("-", (F.col("id") / 101).cast("int"), n))
+    calls = spark.range(20_000 * 101).select((F.col("id") / 101).cast("int").cast("string").alias("caller"), callee.alias("callee"))
+    found = T.approx_distinct_callees(calls).groupBy("approx_callees", "records").count().collect()
+    assert [tuple(r) for r in found] == [(100, 101, 20_000)]
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 def test_approx_distinct_callees_within_bounds(spark, data_root, dataset):
     tables = os.path.join(data_root, dataset)
