@@ -3,8 +3,10 @@
 A seed looks at a fixed pattern of word positions and ignores those between, so
 it still matches when ignored words were substituted. Seeds of the test items
 are joined with those of the documents by hash. Around each hit, the words of
-the item and of the document are compared along the same alignment, and a long
-enough stretch with few substitutions is an overlap.
+the item and of the document are compared along the same alignment, which gives
+stretches with few substitutions. One long stretch is an overlap; shorter ones
+are if they make up half the item together, so that words put in or left out
+between them hide nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +21,10 @@ from tallyframe.llm.text import LOWER, documents, map_rows, map_slices, mix, pre
 from tallyframe.sources.tables import read_table
 
 MASKS = ("11011001011", "1110010100111", "11111111")
+# Agreeing words that make a stretch, and those that make it an overlap whatever the item's length.
 MIN_WORDS = 8
+ENOUGH_WORDS = 13
+# Share of the item that shorter stretches must span together.
 COVERAGE = 0.5
 BLOCK_BYTES = 16 << 20
 
@@ -65,7 +70,7 @@ class Items:
             self.seeds.append((mask, found[order], item[order], at[order], bits))
 
     def overlaps(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Row, item, first word in the row, words spanned and words agreeing of each overlap."""
+        """Row, item, and the first word in the row, words spanned and words agreeing of the longest stretch."""
         words, starts = word_hashes(texts)
         hits = []
         for mask, known, item, at, bits in self.seeds:
@@ -84,27 +89,48 @@ class Items:
             same = np.flatnonzero(self.lengths[item] == length)
             for part in np.array_split(same, 1 + len(same) * int(length) // (1 << 20)):
                 out.append(self._compare(item[part], first[part], row[part], int(length), words, starts))
-        made = np.concatenate(out, axis=1) if out else np.zeros((5, 0), np.int64)
-        # The longest overlap of each row with each item.
-        made = made[:, np.lexsort((made[2], -made[4], made[1], made[0]))]
+        made = np.concatenate(out, axis=1) if out else np.zeros((6, 0), np.int64)
+        made = made[:, np.lexsort((made[5], made[1], made[0]))]
         new = np.ones(made.shape[1], bool)
         new[1:] = (made[:2, 1:] != made[:2, :-1]).any(axis=0)
-        return tuple(made[:, new])
+        pair = np.cumsum(new) - 1
+        # Words of the item that each stretch adds to those before it.
+        base = pair * (int(self.lengths.max(initial=0)) + 1)
+        end = np.maximum.accumulate(base + made[5] + made[3])
+        added = end - np.maximum(base + made[5], np.append(0, end)[: len(end)])
+        spanned = np.bincount(pair, np.maximum(added, 0), int(new.sum()))
+        most = np.zeros(len(spanned), np.int64)
+        np.maximum.at(most, pair, made[4])
+        found = (most >= ENOUGH_WORDS) | (spanned >= COVERAGE * self.lengths[made[1, new]])
+        # The longest stretch of each row with each item.
+        made = made[:, np.lexsort((made[2], -made[4], made[1], made[0]))]
+        return tuple(made[:5, new][:, found])
 
     def _compare(self, item, first, row, length, words, starts) -> np.ndarray:
+        """All stretches along the given alignments; the last number is the stretch's first word in the item."""
         at = first[:, None] + np.arange(length)
         inside = (at >= starts[row][:, None]) & (at < starts[row + 1][:, None])
         equal = inside & (words[np.clip(at, 0, len(words) - 1)] == self.words[self.starts[item][:, None] + np.arange(length)])
-        # The best stretch when a difference costs as much as four agreeing words: at least four in five agree.
-        score = np.concatenate([np.zeros((len(item), 1), np.int64), np.cumsum(np.where(equal, 1, -4), axis=1)], axis=1)
-        gain = score - np.minimum.accumulate(score, axis=1)
-        end = gain.argmax(axis=1)
-        rows = np.arange(len(item))
-        begin = np.where(np.arange(length + 1) <= end[:, None], score, 1 << 40).argmin(axis=1)
-        agree = np.concatenate([np.zeros((len(item), 1), np.int64), np.cumsum(equal, axis=1)], axis=1)
-        agreeing = agree[rows, end] - agree[rows, begin]
-        found = (agreeing >= MIN_WORDS) & (end - begin >= COVERAGE * length)
-        return np.stack([row, item, first + begin - starts[row], end - begin, agreeing])[:, found]
+        # A difference costs as much as four agreeing words: at least four in five agree.
+        value = np.where(equal, 1, -4)
+        made = [np.zeros((6, 0), np.int64)]
+        while len(item):
+            # The best stretch of each alignment, then the best of what is left beside it.
+            none = np.zeros((len(item), 1), np.int64)
+            score = np.concatenate([none, np.cumsum(value, axis=1)], axis=1)
+            end = (score - np.minimum.accumulate(score, axis=1)).argmax(axis=1)
+            begin = np.where(np.arange(length + 1) <= end[:, None], score, 1 << 60).argmin(axis=1)
+            agree = np.concatenate([none, np.cumsum(equal, axis=1)], axis=1)
+            rows = np.arange(len(item))
+            agreeing = agree[rows, end] - agree[rows, begin]
+            keep = agreeing >= MIN_WORDS
+            item, first, row, value, equal, begin, end, agreeing = (
+                x[keep] for x in (item, first, row, value, equal, begin, end, agreeing)
+            )
+            made.append(np.stack([row, item, first + begin - starts[row], end - begin, agreeing, begin]))
+            place = np.arange(length)
+            value[(place >= begin[:, None]) & (place < end[:, None])] = -5 * length
+        return np.concatenate(made, axis=1)
 
 
 def item_blocks(benchmark: DataFrame) -> list[Items]:
@@ -119,9 +145,11 @@ def item_blocks(benchmark: DataFrame) -> list[Items]:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, first_word, n_words, n_equal)``: documents that hold a test item.
 
-    An overlap spans at least half the item's words, eight of them equal, and
-    four in five of its words agree. Each item found in a row is one row here,
-    with its longest overlap; items of fewer than eight words are never found.
+    A stretch has at least eight words equal to the item's, and four in five of
+    its words agree. An item is found by one stretch of thirteen equal words, or
+    by stretches that span half its words together. Each item found in a row is
+    one row here, with its longest stretch; items of fewer than eight words are
+    never found.
     Null and empty texts overlap nothing.
     """
     out = None
