@@ -3,8 +3,9 @@
 Three patterns find the formats (assignments to password-like names, access key
 ids, long hex strings). The entropy scan then slides a window over every other
 long unbroken string and keeps the stretches where the window's Shannon entropy
-reaches the limit of its character class. An allow-list suppresses harmless
-strings that look random, such as UUIDs and documented example keys.
+reaches the limit of its character class. An allow-list takes out harmless
+strings that look random, such as UUIDs and documented example keys; what stands
+beside them, or beside a known format, is scanned all the same.
 """
 
 from __future__ import annotations
@@ -28,13 +29,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "entropy")
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+SEPARATORS = "+/_=-"
 WINDOW = 20
 # Character classes, narrowest first, with the bits of entropy a window must reach.
 CLASSES = ((re.compile(r"[0-9A-Fa-f-]+"), 3.0), (re.compile(r"[A-Za-z0-9]+"), 3.6), (re.compile(r".+"), 3.7))
 ALLOWED = (
     r"[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}",  # UUIDs
-    r".*(?:EXAMPLE|example).*",
-    r".*(?:0123456789|abcdefgh|ABCDEFGH).*",  # alphabets
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+    r"[A-Za-z0-9]*(?:EXAMPLE|example)[A-Za-z0-9]*",
+    r"[A-Za-z0-9]*(?:0123456789|abcdefgh|ABCDEFGH)[A-Za-z0-9]*",  # alphabets
 )
 
 _PLOGP = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 2)]
@@ -70,6 +73,20 @@ def random_stretches(candidate: str, limit: float, window: int = WINDOW) -> Iter
         yield start, end
 
 
+def allow_list(allowed: tuple[str, ...]) -> re.Pattern[str]:
+    """Finds the allowed strings where separators or nothing stand around them."""
+    return re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(f'(?:{x})' for x in allowed) or '(?!)'})(?![A-Za-z0-9])")
+
+
+def unexplained(text: str, start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What the known spans leave of a candidate, without the separator next to each."""
+    for a, b in sorted(known):
+        if a < end and start < b:
+            yield start, a - (a > start and text[a - 1] in SEPARATORS)
+            start = max(start, b + (b < end and text[b] in SEPARATORS))
+    yield start, end
+
+
 def secret_spans(text: str, allowed: re.Pattern[str]) -> list[tuple[int, str, int]]:
     """``(start, kind, end)`` of every secret, in code points, by start and then kind."""
     found = []
@@ -78,29 +95,30 @@ def secret_spans(text: str, allowed: re.Pattern[str]) -> list[tuple[int, str, in
     if "AKIA" in text:
         found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = [(a, b) for a, _, b in found]
     for m in CANDIDATE.finditer(text):
-        string = m[0]
-        # Words and numbers are no keys: a key mixes letters and digits.
-        if string.isalpha() or not any(c.isdigit() for c in string) or not any(c.isalpha() for c in string):
-            continue
-        if allowed.fullmatch(string) or any(a < m.end() and m.start() < b for a, _, b in known):
-            continue
-        limit = next(bits for kind, bits in CLASSES if kind.fullmatch(string))
-        found += [(m.start() + a, "entropy", m.start() + b) for a, b in random_stretches(string, limit)]
+        inside = [(a, b) for a, b in known if a < m.end() and m.start() < b]
+        inside += [x.span() for x in allowed.finditer(text, *m.span()) if x[0]]
+        for start, end in unexplained(text, *m.span(), inside):
+            string = text[start:end]
+            # Words and numbers are no keys: a key mixes letters and digits.
+            if len(string) < WINDOW or not any(c.isdigit() for c in string) or not any(c.isalpha() for c in string):
+                continue
+            limit = next(bits for kind, bits in CLASSES if kind.fullmatch(string))
+            found += [(start + a, "entropy", start + b) for a, b in random_stretches(string, limit)]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[1]), x[2]))
 
 
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``(doc_id, spans)`` for every row: kind, start and end of each secret in code points.
 
-    Null and empty texts have no spans. ``allowed`` holds patterns of whole
-    strings that the entropy scan passes over; the three formats always count.
+    Null and empty texts have no spans. ``allowed`` holds patterns of strings
+    between separators that the entropy scan passes over, and these alone; the
+    three formats always count.
     """
-    pattern = "|".join(f"(?:{x})" for x in allowed) or r"(?!)"
 
     def one_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known = re.compile(pattern)
+        known = allow_list(allowed)
         spans = [
             [{"kind": k, "start": a, "end": b} for a, k, b in secret_spans(t, known)]
             for t in batch.column("text").to_pylist()
@@ -113,7 +131,6 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
 
 def redact_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, mark: str = "[secret]") -> DataFrame:
     """All rows and columns of ``docs``, each secret in ``text`` replaced by ``mark``; null texts stay null."""
-    pattern = "|".join(f"(?:{x})" for x in allowed) or r"(?!)"
 
     def redacted(text: str | None, known: re.Pattern[str]) -> str | None:
         if text is None:
@@ -126,7 +143,7 @@ def redact_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, mark: st
         return "".join([*parts, text[at:]])
 
     def one_slice(batch: pa.RecordBatch) -> pa.Array:
-        known = re.compile(pattern)
+        known = allow_list(allowed)
         return pa.array([redacted(t, known) for t in batch.column("text").to_pylist()], pa.string())
 
     return map_rows(docs, one_slice, "text")
