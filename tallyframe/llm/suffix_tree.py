@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.blocks import Block, answers, ask, pack, pooled_totals, pools, unpack
-from tallyframe.llm.text import LOWER, SPACE, fold, mix, per_text, prefix_hash, runs, span_hash
+from tallyframe.llm.blocks import Block, answers, ask, binary, pack, pooled_totals, pools, unpack
+from tallyframe.llm.text import LOWER, SPACE, fold, mix, per_text, prefix_hash, runs, span_hash, spread, utf8
 from tallyframe.session import fresh_folder
 from tallyframe.sources.tables import read_table
 
@@ -205,27 +205,40 @@ def build(symbols: np.ndarray, contexts: np.ndarray, depths: np.ndarray, counts:
     return SuffixTree(classes, move, np.log10(np.maximum(chance, 1e-300)).astype(np.float32), number[1, WORD_END])
 
 
-def train(blocks: DataFrame, folds: int, held_out: int, texts: int) -> SuffixTree:
-    """The tree over all training texts of ``blocks``; ``texts`` is how many there are."""
+def letter_contexts(blocks: DataFrame, folds: int, held_out: int) -> DataFrame:
+    """``(code, n)``: in how many places of the distinct training words each of the :func:`grams` stands.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The tree spells words not seen before, so a word counts once, however frequent.
+    """
+
+    def spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in unpack(batch):
                 learned = training(block, folds, held_out)
                 for words in slices(block):
-                    # The tree spells words not seen before, so distinct words count once here, however frequent.
                     text = np.searchsorted(words.offsets, words.starts, "right") - 1 + words.first
-                    _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-                    n = np.bincount(which, learned[text], len(first))
-                    first = first[n > 0]
-                    one = Words(words.hashes[first], words.starts[first], words.ends[first], words.data, words.offsets, 0)
-                    code, weight = grams(one, np.ones(len(first)))
-                    code, which = np.unique(code, return_inverse=True)
-                    total = np.bincount(which, weight, len(code)).astype(np.int64)
-                    yield pa.record_batch([pa.array(code.view(np.int64)), pa.array(total)], ["code", "n"])
+                    own = np.flatnonzero(learned[text])
+                    own = own[np.unique(words.hashes[own], return_index=True)[1]]
+                    size = words.ends[own] - words.starts[own]
+                    letters = words.data[spread(words.starts[own], size)]
+                    yield pa.record_batch([binary(letters, np.append(0, np.cumsum(size)))], ["word"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column("word"))
+            one = Words(np.zeros(0, np.uint64), offsets[:-1], offsets[1:], data, offsets, 0)
+            code, n = np.unique(grams(one, np.ones(len(offsets) - 1))[0], return_counts=True)
+            yield pa.record_batch([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
+
+    words = blocks.mapInArrow(spellings, "word binary").distinct()
+    return words.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+
+
+def train(blocks: DataFrame, folds: int, held_out: int, texts: int) -> SuffixTree:
+    """The tree over all training texts of ``blocks``; ``texts`` is how many there are."""
 
     folder = fresh_folder(blocks.sparkSession, "grams")
-    blocks.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).write.parquet(folder)
+    letter_contexts(blocks, folds, held_out).write.parquet(folder)
     counted = blocks.sparkSession.read.parquet(folder)
     symbols = (counted.agg(F.sum("n")).first()[0] or 0) + texts
     byte = F.col("code").bitwiseAND(F.lit(255))

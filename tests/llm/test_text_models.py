@@ -42,6 +42,16 @@ def test_language_model_counts_and_held_out_gain(spark, documents, tmp_path):
     assert np.mean(gain) > 0
 
 
+def test_language_model_is_the_same_however_texts_are_dealt(spark, documents, tmp_path):
+    rng = random.Random(6)
+    stems = [sentence(rng, 1, "bcdfg") + e for e in ("ation", "ing", "ness") for _ in range(60)]
+    docs = documents([" ".join(rng.choices(stems, k=40)) for _ in range(60)], tmp_path)
+    one, many = (
+        {r.doc_id: r.score for r in suffix_tree.score_texts(spark, x).collect()} for x in (docs.coalesce(1), docs.repartition(9))
+    )
+    assert all(math.isclose(one[i], many[i], rel_tol=1e-6) for i in one)
+
+
 def test_held_out_languages(spark, documents, tmp_path):
     rng = random.Random(6)
     letters = {"aa": "abcdefg", "bb": "efghijk", "cc": "абвгдеж"}
