@@ -1,8 +1,9 @@
 """SentencePiece encoding with seeded merge-dropout, and its lossless decoding.
 
-Each word's possible merges wait in an agenda, best score first. A keyed hash
-of the word and the merge decides whether a merge is skipped, so one seed always
-gives the same segmentation and other seeds give other ones. The vocabulary is
+Each word's possible merges wait in an agenda, best score first. A hash of the
+seed, the document, the word's place in it and the merge decides whether a merge
+is skipped, so a word varies from place to place, while one seed always gives
+the same segmentation and other seeds give other ones. The vocabulary is
 an existing merge-type (BPE) model; nothing is trained.
 """
 
@@ -18,12 +19,13 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.llm.text import documents, map_slices, spread, utf8
+from tallyframe.llm.text import documents, map_slices, mix, spread, utf8
 from tallyframe.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 150_000
-LONG_WORD = 32
+# Words are kept by length, up to these; longer ones are merged one by one.
+WIDTHS = np.array([8, 16, 32])
+CACHED_SYMBOLS = 8_000_000
 
 
 class Pieces:
@@ -52,6 +54,7 @@ class Pieces:
         # Symbol of every character: its piece, or minus the code point where it has none. A real
         # U+2581 in a text is not the space mark: it has none either, and is written as bytes.
         self.symbols = -np.arange(0x110000, dtype=np.int64)
+        self.symbols[0] = -0x110000  # 0 stands for no symbol
         for piece, i in ids.items():
             if len(piece) == 1:
                 self.symbols[ord(piece)] = i
@@ -80,83 +83,109 @@ class Pieces:
 
 
 def skipped(draw: np.ndarray, at: np.ndarray, merged: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether the merge into ``merged`` at character ``at`` is left out, by the word's keyed hash."""
-    h = draw ^ (at.astype(np.uint64) << np.uint64(20) ^ merged.astype(np.uint64))
-    return (h * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) < np.uint64(int(dropout * 2**32))
-
+    """Whether the merge into ``merged`` at character ``at`` is left out, by the draw of the word's place."""
+    h = mix(mix(draw ^ (at.astype(np.uint64) << np.uint64(20) ^ merged.astype(np.uint64))))
+    return (h >> np.uint64(32)) < np.uint64(int(dropout * 2**32))
+
+
+def spelled(symbols: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all rows of symbols, one row after another, and how many each has."""
+    values, kept = symbols[symbols != 0].astype(np.int64), (symbols != 0).sum(axis=1)
+    if len(unknown := np.flatnonzero(values < 0)):
+        letters = [[pieces.bytes[b] for b in chr(-x % 0x110000).encode()] for x in values[unknown].tolist()]
+        sizes = np.ones(len(values), np.int64)
+        sizes[unknown] = [len(x) for x in letters]
+        kept = np.bincount(np.repeat(np.arange(len(kept)), kept), sizes, len(kept)).astype(np.int64)
+        at = np.cumsum(sizes) - sizes
+        values = np.repeat(values, sizes)
+        values[spread(at[unknown], sizes[unknown])] = list(chain.from_iterable(letters))
+    return values.astype(np.int32), kept
+
+
+class Merges:
+    """Partly merged words of up to ``width`` characters, and what follows from each.
+
+    The best waiting merge of such a node is done or left out, and either leads to
+    another node. None of this depends on the dropout: a word's nodes serve every
+    place where it stands. A merged symbol stands at its first character.
+    """
 
-def segment(words: list[str], draws: np.ndarray, pieces: Pieces, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all words, one word after another, and how many each has.
+    def __init__(self, pieces: Pieces, width: int) -> None:
+        self.pieces, self.width = pieces, width
+        self.never, self.by_rank = len(pieces.texts), np.append(np.argsort(pieces.rank), 0)
+        self.forget()
 
-    Short words of like length are merged together, step by step.
-    """
-    counts, lengths = np.zeros(len(words), np.int64), np.array([len(w) for w in words], np.int64)
-    made: list[tuple[np.ndarray, np.ndarray]] = []
-    for top in range(4, LONG_WORD + 4, 4):
-        rows = np.flatnonzero((lengths <= top) & (lengths > top - 4))
-        if len(rows):
-            text = "".join([words[i].ljust(top, "\0") for i in rows.tolist()])
-            symbols = pieces.symbols[np.frombuffer(text.encode("utf-32-le"), np.uint32)].reshape(-1, top)
-            made.append((rows, _merged(symbols, draws[rows], pieces, dropout)))
-    for i in np.flatnonzero(lengths > LONG_WORD).tolist():
-        made.append((np.array([i]), _segment_long(words[i], draws[i], pieces, dropout)[None]))
-    flat = []
-    for rows, symbols in made:
-        values, kept = symbols[symbols != 0], (symbols != 0).sum(axis=1)
-        if len(unknown := np.flatnonzero(values < 0)):
-            spelled = [[pieces.bytes[b] for b in chr(-x).encode()] for x in values[unknown].tolist()]
-            sizes = np.ones(len(values), np.int64)
-            sizes[unknown] = [len(x) for x in spelled]
-            row = np.repeat(np.arange(len(rows)), kept)
-            kept = np.bincount(np.repeat(row, sizes), minlength=len(rows))
-            at = np.cumsum(sizes) - sizes
-            values = np.repeat(values, sizes)
-            values[spread(at[unknown], sizes[unknown])] = list(chain.from_iterable(spelled))
-        counts[rows] = kept
-        flat.append(values)
-    order = np.concatenate([rows for rows, _ in made])
-    values, kept = np.concatenate(flat), counts[order]
-    starts = np.empty(len(words), np.int64)
-    starts[order] = np.cumsum(kept) - kept
-    return values[spread(starts, counts)].astype(np.int32), counts
-
-
-def _merged(symbols: np.ndarray, draws: np.ndarray, pieces: Pieces, dropout: float) -> np.ndarray:
-    n, width = symbols.shape
-    out = np.zeros_like(symbols)
-    never = len(pieces.texts)
-    at, rows = np.broadcast_to(np.arange(width), symbols.shape).copy(), np.arange(n)
-
-    def agenda(left: np.ndarray, right: np.ndarray, where: np.ndarray, draw: np.ndarray) -> np.ndarray:
-        made = pieces.merge(left, right)
-        return np.where((made < 0) | skipped(draw, where, made, dropout), never, pieces.rank[made])
-
-    waiting = np.full(symbols.shape, never)
-    waiting[:, :-1] = agenda(symbols[:, :-1], symbols[:, 1:], at[:, :-1], draws[:, None])
-    by_rank = np.argsort(pieces.rank)
-    while len(rows):
-        j = waiting.argmin(axis=1)
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.size = 1  # node 0 stands for one not made yet
+        self.symbols, self.waiting = (np.zeros((1024, self.width), np.int32) for _ in range(2))
+        self.at, self.merged = (np.zeros(1024, np.int32) for _ in range(2))
+        self.after = np.zeros((1024, 2), np.int32)
+
+    def roots(self, words: list[str]) -> np.ndarray:
+        """The nodes of the unmerged words."""
+        if self.size * self.width > CACHED_SYMBOLS:
+            self.forget()
+        new = [w for w in words if w not in self.known]
+        if new:
+            text = "".join([w.ljust(self.width, "\0") for w in new])
+            symbols = self.pieces.symbols[np.frombuffer(text.encode("utf-32-le"), np.uint32)].reshape(-1, self.width)
+            symbols[np.arange(self.width) >= np.array([len(w) for w in new])[:, None]] = 0
+            waiting = np.full(symbols.shape, self.never)
+            waiting[:, :-1] = self._rank(symbols[:, :-1], symbols[:, 1:])
+            self.known.update(zip(new, self._add(symbols, waiting).tolist(), strict=True))
+        return np.array([self.known[w] for w in words], np.int64)
+
+    def walk(self, node: np.ndarray, draw: np.ndarray, dropout: float) -> np.ndarray:
+        """The node where nothing is left to merge, for each word's first node and the draw of its place."""
+        going = np.flatnonzero(self.at[node] >= 0)
+        while len(going):
+            now = node[going]
+            out = skipped(draw[going], self.at[now], self.merged[now], dropout).astype(np.int64)
+            after = self.after[now, out]
+            if len(new := np.unique((now * 2 + out)[after == 0])):
+                self._grow(new >> 1, new & 1)
+                after = self.after[now, out]
+            node[going] = after
+            going = going[self.at[after] >= 0]
+        return node
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        made = self.pieces.merge(left.astype(np.int64), right.astype(np.int64))
+        return np.where(made < 0, self.never, self.pieces.rank[made])
+
+    def _add(self, symbols: np.ndarray, waiting: np.ndarray) -> np.ndarray:
+        nodes = np.arange(self.size, self.size + len(symbols))
+        self.size += len(symbols)
+        while self.size > len(self.at):
+            for name in ("symbols", "waiting", "at", "merged", "after"):
+                old = getattr(self, name)
+                setattr(self, name, np.concatenate([old, np.zeros_like(old)]))
+        at = waiting.argmin(axis=1)
+        best = waiting[np.arange(len(at)), at]
+        self.symbols[nodes], self.waiting[nodes] = symbols, waiting
+        self.at[nodes], self.merged[nodes] = np.where(best < self.never, at, -1), self.by_rank[best]
+        return nodes
+
+    def _grow(self, node: np.ndarray, out: np.ndarray) -> None:
+        """Make the nodes that follow when the next merge is done (0) or left out (1)."""
+        symbols, waiting, at = self.symbols[node], self.waiting[node], self.at[node].astype(np.int64)
+        waiting[np.arange(len(node)), at] = self.never
+        rows = np.flatnonzero(out == 0)
+        at, column, own = at[rows], np.arange(self.width), symbols[rows]
         each = np.arange(len(rows))
-        best = waiting[each, j]
-        over = best == never
-        if over.any():
-            out[rows[over]] = symbols[over]
-            keep = ~over
-            symbols, at, waiting, draws, rows, j, best = (x[keep] for x in (symbols, at, waiting, draws, rows, j, best))
-            each = np.arange(len(rows))
-            if not len(rows):
-                break
-        symbols[each, j] = by_rank[best]
-        # Close the gap that the right-hand symbol leaves.
-        column = np.arange(width)
-        source = np.minimum(column + (column > j[:, None]), width - 1)
-        symbols, at, waiting = (np.take_along_axis(x, source, axis=1) for x in (symbols, at, waiting))
-        symbols[:, -1], waiting[:, -1] = 0, never
-        k = np.minimum(j + 1, width - 1)
-        waiting[each, j] = np.where(k > j, agenda(symbols[each, j], symbols[each, k], at[each, j], draws), never)
-        h = np.maximum(j - 1, 0)
-        waiting[each, h] = np.where(h < j, agenda(symbols[each, h], symbols[each, j], at[each, h], draws), waiting[each, h])
-    return out
+        later = (column > at[:, None]) & (own != 0)
+        right = later.argmax(axis=1)
+        own[each, at], own[each, right], later[each, right] = self.merged[node[rows]], 0, False
+        waiting[rows, right] = self.never
+        right = later.argmax(axis=1)
+        waiting[rows, at] = np.where(later.any(axis=1), self._rank(own[each, at], own[each, right]), self.never)
+        earlier = (column < at[:, None]) & (own != 0)
+        has = np.flatnonzero(earlier.any(axis=1))
+        left = self.width - 1 - earlier[has, ::-1].argmax(axis=1)
+        waiting[rows[has], left] = self._rank(own[has, left], own[has, at[has]])
+        symbols[rows] = own
+        self.after[node, out] = self._add(symbols, waiting)
 
 
 def _segment_long(word: str, draw: np.uint64, pieces: Pieces, dropout: float) -> np.ndarray:
@@ -192,32 +221,36 @@ def _segment_long(word: str, draw: np.uint64, pieces: Pieces, dropout: float) ->
 
 
 class Segmented:
-    """Pieces of the words met so far under one dropout key; forgets them all when there are too many."""
-
-    def __init__(self, pieces: Pieces, dropout: float, key: int) -> None:
-        self.pieces, self.dropout, self.key = pieces, dropout, key
-        self.forget()
-
-    def forget(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.values, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
-
-    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All pieces known, and where each word's pieces start and how many they are."""
-        if len(self.rows) > CACHED_WORDS:
-            self.forget()
-        new = [w for w in words if w not in self.rows]
-        if new:
-            draws = np.array([xxhash.xxh64_intdigest(w, self.key) for w in new], np.uint64)
-            values, counts = segment(new, draws, self.pieces, self.dropout)
-            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
-            self.values, self.counts = np.concatenate([self.values, values]), np.concatenate([self.counts, counts])
-        at = np.array([self.rows[w] for w in words], np.int64)
-        return self.values, (np.cumsum(self.counts) - self.counts)[at], self.counts[at]
-
-
-def encode_texts(texts: pa.Array, words: Segmented) -> tuple[pa.ListArray, np.ndarray]:
-    """The pieces of each text, and whether they decode to exactly that text."""
+    """Pieces of words at their places; keeps the merges of the words met so far."""
+
+    def __init__(self, pieces: Pieces, dropout: float) -> None:
+        self.pieces, self.dropout = pieces, dropout
+        self.merges = [Merges(pieces, width) for width in WIDTHS.tolist()]
+
+    def __call__(self, words: list[str], which: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of the words at all places, in order, and how many each has; ``which`` is each place's word."""
+        width = np.searchsorted(WIDTHS, np.array([len(w) for w in words], np.int64))
+        starts, counts = np.zeros(len(which), np.int64), np.zeros(len(which), np.int64)
+        flat, total = [], 0
+        for i, merges in enumerate(self.merges):
+            own, here = np.flatnonzero(width == i), np.flatnonzero(width[which] == i)
+            root = np.zeros(len(words), np.int64)
+            root[own] = merges.roots([words[k] for k in own.tolist()])
+            leaf, at = np.unique(merges.walk(root[which[here]], draws[here], self.dropout), return_inverse=True)
+            values, kept = spelled(merges.symbols[leaf], self.pieces)
+            starts[here], counts[here] = (total + np.cumsum(kept) - kept)[at], kept[at]
+            flat.append(values)
+            total += len(values)
+        for k in np.flatnonzero(width[which] == len(WIDTHS)).tolist():
+            values, _ = spelled(_segment_long(words[which[k]], draws[k], self.pieces, self.dropout)[None], self.pieces)
+            starts[k], counts[k] = total, len(values)
+            flat.append(values)
+            total += len(values)
+        return np.concatenate(flat)[spread(starts, counts)], counts
+
+
+def encode_texts(texts: pa.Array, keys: np.ndarray, words: Segmented) -> tuple[pa.ListArray, np.ndarray]:
+    """The pieces of each text under its dropout key, and whether they decode to exactly that text."""
     marked = pc.binary_join_element_wise(pa.scalar(" "), texts, "")
     data, offsets = utf8(pc.if_else(pc.equal(pc.binary_length(texts), 0), "", marked))
     if not len(data):
@@ -230,10 +263,9 @@ def encode_texts(texts: pa.Array, words: Segmented) -> tuple[pa.ListArray, np.nd
     ends = pa.py_buffer(np.append(units, len(data)).astype(np.int64))
     spans = pa.LargeStringArray.from_buffers(len(units), ends, pa.py_buffer(np.ascontiguousarray(data)))
     coded = spans.dictionary_encode()
-    values, starts, counts = words(coded.dictionary.to_pylist())
-    which = coded.indices.to_numpy()
-    starts, counts = starts[which], counts[which]
-    ids = values[spread(starts, counts)]
+    text = np.searchsorted(offsets, units, "right") - 1
+    draws = mix(keys[text] + (units - offsets[text]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    ids, counts = words(coded.dictionary.to_pylist(), coded.indices.to_numpy(), draws)
     sizes = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(units, offsets)]
     back = words.pieces.decode(ids)
     wrong = np.flatnonzero(back != data) if len(back) == len(data) else np.arange(len(data))
@@ -241,27 +273,23 @@ def encode_texts(texts: pa.Array, words: Segmented) -> tuple[pa.ListArray, np.nd
     return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(ids)), lossless
 
 
-def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> DataFrame:
+def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``(doc_id, pieces, lossless)`` for every row.
 
-    Each document uses one of ``variants`` dropout keys made from ``seed``,
-    picked by a hash of its id. ``lossless`` says that decoding the pieces gives
-    back exactly the text, which holds for every text. Null and empty texts have
-    no pieces. ``model`` is read here, once, and sent to the tasks.
+    Each merge is left out with the chance ``dropout``, drawn anew for every word
+    of every document from ``seed``. ``lossless`` says that decoding the pieces
+    gives back exactly the text, which holds for every text. Null and empty texts
+    have no pieces. ``model`` is read here, once, and sent to the tasks.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(Pieces(model))
-    words: dict[int, Segmented] = {}
+    words: list[Segmented] = []
 
     def one_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys = np.array([xxhash.xxh64_intdigest(f"{seed}:{x}") % variants for x in batch.column("doc_id").to_pylist()])
-        made = []
-        for key in np.unique(keys).tolist():
-            if key not in words:
-                words[key] = Segmented(pieces.value, dropout, seed * variants + key)
-            part = batch.filter(pa.array(keys == key))
-            lists, lossless = encode_texts(part.column("text"), words[key])
-            made.append(pa.record_batch([part.column("doc_id"), lists, pa.array(lossless)], ["doc_id", "pieces", "lossless"]))
-        return pa.concat_batches(made)
+        if not words:
+            words.append(Segmented(pieces.value, dropout))
+        keys = np.array([xxhash.xxh64_intdigest(f"{seed}:{x}") for x in batch.column("doc_id").to_pylist()], np.uint64)
+        lists, lossless = encode_texts(batch.column("text"), keys, words[0])
+        return pa.record_batch([batch.column("doc_id"), lists, pa.array(lossless)], ["doc_id", "pieces", "lossless"])
 
     return map_slices(documents(docs), one_slice, "doc_id bigint, pieces array<int>, lossless boolean", 4 << 20)
 
