@@ -5,7 +5,8 @@ earlier in the corpus is removed. The suffixes are dealt into buckets so that
 equal strings meet: a string's bucket is its smallest hashed substring of
 ``ANCHOR`` bytes, which neighbouring strings mostly share, so a bucket gets
 short runs of text instead of single suffixes. Buckets asked for only once hold
-nothing repeated and are never sent.
+nothing repeated and are never sent. A line common to very many texts would fill
+one bucket: its strings are dealt further, each by a hash of all its bytes.
 
 Inside a bucket's text, suffixes are sorted a part at a time by their first and
 last bytes. Suffixes that tie there are resolved by precomputed ranks of the
@@ -31,6 +32,8 @@ LENGTH = 100
 ANCHOR = 32
 BLOCK_BYTES = 4 << 20
 PART = 1 << 20
+# Runs of strings that a bucket may get; about six megabytes of text.
+LARGEST_BUCKET = 1 << 15
 
 # Every difference modulo 31 is one of two members of this set.
 PERIOD, COVER = 31, np.array([0, 1, 3, 8, 12, 18])
@@ -121,10 +124,28 @@ def _binary(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data[spread(starts, sizes)])])
 
 
+def deal(
+    block: Block, starts: np.ndarray, left: np.ndarray, cuts: np.ndarray, key: np.ndarray, crowded: np.ndarray, length: int = LENGTH
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of the strings that are ``left`` (first, one past the last), and the bucket of each.
+
+    ``cuts`` bound the runs that ``key`` and ``crowded`` belong to. Strings of a
+    crowded key are runs of their own, in the bucket of their whole text.
+    """
+    owner = np.repeat(np.arange(len(key)), np.diff(cuts))
+    a, b = runs(left, np.union1d(cuts, np.flatnonzero(crowded[owner])))
+    bucket = key[owner[a]]
+    alone = np.flatnonzero(crowded[owner[a]])
+    if len(alone):
+        at = starts[a[alone]]
+        bucket[alone] = span_hash(prefix_hash(block.data), at, at + length)
+    return a, b, bucket
+
+
 RUNS = "key bigint, unknown boolean, doc_id bigint, block bigint, start bigint, stop bigint, text binary"
 
 
-def _repeats(spark: SparkSession, blocks: DataFrame, length: int) -> DataFrame:
+def _repeats(spark: SparkSession, blocks: DataFrame, length: int, largest: int) -> DataFrame:
     """``(block, start, stop)``: runs of string starts in a block's text that also start earlier."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,24 +158,26 @@ def _repeats(spark: SparkSession, blocks: DataFrame, length: int) -> DataFrame:
     def send(left: pa.Table, right: pa.Table) -> pa.Table:
         # What repeats inside the block is settled here; of each string, only the first is sent on.
         made = []
-        shared = np.sort(right["key"].to_numpy().view(np.uint64))
+        shared, size = right["key"].to_numpy().view(np.uint64), right["n"].to_numpy()
+        order = np.argsort(shared)
+        shared, size = shared[order], size[order]
         for block in unpack(left):
             first, stop, key = segments(block, length)
             at = np.minimum(np.searchsorted(shared, key), max(0, len(shared) - 1))
             known = shared[at] == key if len(shared) else np.zeros(len(key), bool)
-            first, stop, key = first[known], stop[known], key[known]
+            first, stop, key, crowded = first[known], stop[known], key[known], size[at[known]] > largest
             starts, owner = spread(first, stop - first), np.repeat(np.arange(len(first)), stop - first)
             again = repeated(block.data, starts, length)
             cuts = np.searchsorted(owner, np.arange(len(first) + 1))
             text = np.searchsorted(block.offsets, first, "right") - 1
             for settled in (True, False):
-                a, b = runs(again if settled else ~again, cuts)
-                rows, begin, size = owner[a], starts[a], b - a
+                a, b, bucket = deal(block, starts, again if settled else ~again, cuts, key, crowded & (not settled), length)
+                rows, begin, many = owner[a], starts[a], b - a
                 ids = block.ids.take(pa.array(text[rows]))
-                body = pa.nulls(len(a), pa.binary()) if settled else _binary(block.data, begin, size + length - 1)
+                body = pa.nulls(len(a), pa.binary()) if settled else _binary(block.data, begin, many + length - 1)
                 made.append(pa.table({
-                    "key": key[rows].view(np.int64), "unknown": ids.is_null(), "doc_id": ids,
-                    "block": np.full(len(a), block.key), "start": begin, "stop": begin + size, "text": body,
+                    "key": bucket.view(np.int64), "unknown": ids.is_null(), "doc_id": ids,
+                    "block": np.full(len(a), block.key), "start": begin, "stop": begin + many, "text": body,
                 }))
         return pa.concat_tables(made)
 
@@ -174,7 +197,7 @@ def _repeats(spark: SparkSession, blocks: DataFrame, length: int) -> DataFrame:
             columns = [rows["block"].to_numpy()[row], begin, begin + b - a]
             yield pa.record_batch([pa.array(x) for x in columns], ["block", "start", "stop"])
 
-    shared = totals(blocks.mapInArrow(ask, "key bigint, block bigint, n bigint"), least=2).select("key", "block")
+    shared = totals(blocks.mapInArrow(ask, "key bigint, block bigint, n bigint"), least=2).select("key", "block", "n")
     folder = fresh_folder(spark, "suffixes")
     blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(send, RUNS).write.parquet(folder)
     sent = spark.read.parquet(folder)
@@ -183,13 +206,14 @@ def _repeats(spark: SparkSession, blocks: DataFrame, length: int) -> DataFrame:
     return found.union(sent.where(F.col("text").isNull()).select("block", "start", "stop"))
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, largest: int = LARGEST_BUCKET) -> DataFrame:
     """What is left of every row's text without its repeated passages.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept``, the remaining bytes joined. "Earlier" goes by ``doc_id``
     (null ids last, rows of one id in stored order), then by place in the text.
     Texts shorter than ``length`` bytes, null and empty ones keep everything.
+    ``largest`` bounds how many runs of text share a bucket; it changes no result.
     """
     blocks = pack(spark, docs, BLOCK_BYTES)
 
@@ -211,7 +235,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
         return pa.concat_tables(made)
 
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    found = _repeats(spark, blocks, length)
+    found = _repeats(spark, blocks, length, largest)
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(cut, schema)
 
 

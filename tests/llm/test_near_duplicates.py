@@ -7,10 +7,14 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 from made_texts import sentence
 
 from tallyframe.llm import minhash, simhash, suffix_dedup
+from tallyframe.llm.blocks import Block
+from tallyframe.llm.text import spread
 
 
 def plain_simhash(text):
@@ -93,3 +97,23 @@ def test_repeated_bytes_equal_those_of_a_dictionary(spark, documents, tmp_path):
         want.append((i, len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), kept))
     found = suffix_dedup.remove_repeats(spark, documents(texts, tmp_path)).collect()
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == want
+
+
+def test_a_common_line_fills_no_bucket(spark, documents, tmp_path):
+    rng = random.Random(12)
+    line = sentence(rng, 30)[:60]
+    texts = [f"{sentence(rng, 30)} {line} {sentence(rng, 30)}" for _ in range(60)]
+    texts += texts[:5]
+    data = [x.encode() for x in texts]
+    offsets = np.cumsum([0, *map(len, data)])
+    block = Block(0, pa.array(range(len(texts))), np.frombuffer(b"".join(data), np.uint8), offsets)
+    first, stop, key = suffix_dedup.segments(block)
+    assert np.unique(key, return_counts=True)[1].max() > 30
+    starts, cuts = spread(first, stop - first), np.append(0, np.cumsum(stop - first))
+    a, b, bucket = suffix_dedup.deal(block, starts, np.ones(len(starts), bool), cuts, key, np.ones(len(key), bool))
+    strings = [bytes(block.data[x : x + 100]) for x in starts[a].tolist()]
+    assert len(a) == len(starts) and (b - a == 1).all()
+    assert len(set(strings)) == len(set(bucket.tolist())) == len(set(zip(strings, bucket.tolist(), strict=True)))
+    docs = documents(texts, tmp_path)
+    usual, dealt = (sorted(map(tuple, suffix_dedup.remove_repeats(spark, docs, largest=n).collect())) for n in (1 << 15, 2))
+    assert usual == dealt and sum(r[2] for r in usual) == sum(map(len, data[:5]))
