@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import LOWER, documents, fold, map_rows, map_slices, prefix_hash, runs, span_hash, utf8
+from tallyframe.llm.text import LOWER, documents, fold, map_rows, map_slices, prefix_hash, runs, span_hash, spread, utf8
 from tallyframe.sources.tables import read_table
 
 # Labelled documents learned from, at most, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 20_000
-TRAINING_SENTENCES = 1_000
+# Chains the field is fitted to, chosen by a hash; longer sentences are several chains.
+TRAINING_CHAINS = 1_000
+CHAIN_WORDS = 32
 EVIDENCE_WORDS = 2_000
 # Log-likelihood ratio that makes a word evidence: about seven toxic sentences and no clean one.
 EVIDENCE = 30.0
@@ -196,11 +198,17 @@ def train(docs: DataFrame, labels: DataFrame) -> Field:
         found, toxic = sentences(batch.column("text")), batch.column("toxic").to_numpy()
         weight = field.evidence(found.words)
         which = np.unique(np.searchsorted(found.bounds, np.flatnonzero(weight > 0), "right") - 1)
-        text = np.searchsorted(found.texts, found.bounds[which], "right") - 1
-        parts = [weight[a : min(b, a + 32)] for a, b in zip(found.bounds[which], found.bounds[which + 1], strict=True)]
-        return pa.record_batch([pa.array([x.tolist() for x in parts], pa.list_(pa.float64())), pa.array(toxic[text])], ["chain", "toxic"])
-
-    made = map_slices(sample, chains, "chain array<double>, toxic int").limit(TRAINING_SENTENCES).collect()
+        length = found.bounds[which + 1] - found.bounds[which]
+        many = -(-length // CHAIN_WORDS)
+        first = np.repeat(found.bounds[which], many) + CHAIN_WORDS * spread(np.zeros_like(many), many)
+        last = np.minimum(first + CHAIN_WORDS, np.repeat(found.bounds[which + 1], many))
+        text = np.searchsorted(found.texts, first, "right") - 1
+        parts = pa.array([weight[a:b].tolist() for a, b in zip(first, last, strict=True)], pa.list_(pa.float64()))
+        columns = [batch.column("doc_id").take(pa.array(text)), pa.array(first - found.texts[text]), parts, pa.array(toxic[text])]
+        return pa.record_batch(columns, ["doc_id", "place", "chain", "toxic"])
+
+    cut = map_slices(sample, chains, "doc_id bigint, place bigint, chain array<double>, toxic int")
+    made = cut.orderBy(F.xxhash64("doc_id", "place"), "doc_id", "place", "chain").limit(TRAINING_CHAINS).collect()
     if made:
         field.emission, field.transition = fit_chain([np.array(r.chain) for r in made], np.array([r.toxic for r in made]))
     known = scored(sample, field, keep="toxic").select("total", "top", "toxic").toPandas()

@@ -104,6 +104,17 @@ def test_toxic_words_are_learned_and_located(spark, documents, tmp_path):
     assert kept == {i for i, r in found.items() if r.score < 0.3}
 
 
+def test_toxic_words_late_in_long_sentences(spark, documents, tmp_path):
+    """The offensive word is made up for the test."""
+    rng = random.Random(13)
+    toxic = [int(i % 5 == 0) for i in range(150)]
+    rows = [f"{sentence(rng, 45)} {'grobnik' if t else 'garden'} {sentence(rng, 3)}" for t in toxic]
+    docs = documents(rows, tmp_path)
+    field = toxicity.train(docs, spark.createDataFrame([(i, 0, t) for i, t in enumerate(toxic)], "doc_id bigint, quality int, toxic int"))
+    found = {r.doc_id: {rows[r.doc_id][s.start : s.end] for s in r.spans} for r in toxicity.score_documents(docs, field).collect()}
+    assert found == {i: {"grobnik"} if t else set() for i, t in enumerate(toxic)}
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p {{}}</style></head><body>
 <nav><ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul></nav>
 <{tag}><h1>A &amp; B</h1><p>First   part of the
