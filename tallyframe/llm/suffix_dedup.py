@@ -1,17 +1,18 @@
-"""Removal of repeated passages by suffix sorting with a difference cover.
+"""Removal of repeated passages by hashes of fixed-length strings.
 
 Every byte that belongs to a string of ``LENGTH`` bytes which also starts
-earlier in the corpus is removed. The suffixes are dealt into buckets so that
+earlier in the corpus is removed. The strings are dealt into buckets so that
 equal strings meet: a string's bucket is its smallest hashed substring of
 ``ANCHOR`` bytes, which neighbouring strings mostly share, so a bucket gets
 short runs of text instead of single suffixes. Buckets asked for only once hold
 nothing repeated and are never sent. A line common to very many texts would fill
 one bucket: its strings are dealt further, each by a hash of all its bytes.
 
-Inside a bucket's text, suffixes are sorted a part at a time by their first and
-last bytes. Suffixes that tie there are resolved by precomputed ranks of the
-positions in a difference cover: for any two positions, some small step leads
-from both to covered ones. Only these positions, one in five, keep a rank.
+Inside a bucket's text, strings are grouped by a hash of their first and last
+bytes. Those that agree there are told apart by numbered hashes of their middle,
+kept for the positions of a difference cover: for any two positions, some small
+step leads from both to covered ones. Nothing is put in text order, as only
+equality matters.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ STEP = np.array([
 
 
 def cover_ranks(prefix: np.ndarray, length: int) -> np.ndarray:
-    """Rank of the ``length`` bytes from every covered position; equal bytes have equal ranks."""
+    """Number of the hash of the ``length`` bytes from every covered position; equal bytes have equal numbers."""
     n = len(prefix) - 1
     at = (np.arange(0, n + PERIOD, PERIOD)[:, None] + COVER).ravel()
     inside = np.flatnonzero(at + length <= n)
