@@ -4,13 +4,12 @@ The documents' ids, each closed by an end id, follow one another in the order of
 ``doc_id`` and are cut into sequences of one length. A file holds record batches of
 
 * ``ids``: fixed-size list, 16 bits an id where the vocabulary allows it, else 32;
-* ``segments``: fixed-size list of the same length, the mask that goes with it: the
-  number of the document an id belongs to (counted through the file, 1 to 65535 and
-  again from 1), and 0 where the last sequence is filled up.
+* ``mask``: fixed-size list of booleans, false where the last sequence is filled up;
+* ``ends``: the same, true at the last id of each document.
 
 All batches but the last have the same number of sequences, so sequence ``i`` is
 found without a search, and on a local disk its arrays are views of the mapped file.
-Each batch names the documents that start in it, so a file needs no index beside it.
+Each batch names the documents that end in it, so a file needs no index beside it.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import documents, slices
+from tallyframe.llm.text import SPACE, documents, per_text, runs, slices, spread, utf8
 from tallyframe.session import fresh_folder
 from tallyframe.sources.tables import read_table
 
@@ -35,53 +34,51 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 LENGTH = 2048
 BATCH_SEQUENCES = 64
-SEGMENTS = (1 << 16) - 1
-# Texts go to the tokenizer in parts of about this many characters, cut at spaces.
-PART = 1 << 16
+# Texts are encoded in slices of this many bytes, each of their distinct words once.
+SLICE_BYTES = 4 << 20
+KNOWN_WORDS = 200_000
 
 
 class SequenceWriter:
     """Writes documents' ids to an Arrow file, batch by batch."""
 
     def __init__(self, path: str, length: int, ids: np.dtype) -> None:
-        if length > SEGMENTS:
-            raise ValueError(f"sequences hold at most {SEGMENTS} ids")
         self.length, self.size = length, length * BATCH_SEQUENCES
-        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(ids), length)), ("segments", pa.list_(pa.uint16(), length))])
+        flags = pa.list_(pa.bool_(), length)
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(ids), length)), ("mask", flags), ("ends", flags)])
         fs, path = pafs.FileSystem.from_uri(path)
         self.sink = fs.open_output_stream(path)
         self.file = pa.ipc.new_file(self.sink, self.schema)
-        self.ids, self.segments = np.zeros(0, ids), np.zeros(0, np.uint16)
-        self.started: list[tuple[int, int | None]] = []  # where each document not yet written starts
+        self.ids, self.ends = np.zeros(0, ids), np.zeros(0, bool)
+        self.waiting: list[int | None] = []  # documents whose end is not yet written
         self.documents = self.tokens = 0
 
     def add(self, doc_ids: list[int | None], ids: np.ndarray, sizes: np.ndarray) -> None:
         """The ids of some documents, one after another, and how many each has (one or more)."""
-        numbers = (self.documents + np.arange(len(sizes))) % SEGMENTS + 1
-        self.started += zip((len(self.ids) + np.cumsum(sizes) - sizes).tolist(), doc_ids, strict=True)
+        ends = np.zeros(len(ids), bool)
+        ends[np.cumsum(sizes) - 1] = True
+        self.waiting += doc_ids
         self.ids = np.concatenate([self.ids, ids.astype(self.ids.dtype)])
-        self.segments = np.concatenate([self.segments, np.repeat(numbers, sizes).astype(np.uint16)])
+        self.ends = np.concatenate([self.ends, ends])
         self.documents, self.tokens = self.documents + len(sizes), self.tokens + len(ids)
         whole = len(self.ids) // self.size * self.size
         for start in range(0, whole, self.size):
-            self._write(start, start + self.size)
-        self.ids, self.segments = self.ids[whole:].copy(), self.segments[whole:].copy()
-        self.started = [(at - whole, doc_id) for at, doc_id in self.started if at >= whole]
+            self._write(self.ids[start : start + self.size], self.ends[start : start + self.size])
+        self.ids, self.ends = self.ids[whole:].copy(), self.ends[whole:].copy()
 
     def close(self) -> None:
         if len(self.ids):
-            fill = (0, -len(self.ids) % self.length)
-            self.ids, self.segments = np.pad(self.ids, fill), np.pad(self.segments, fill)
-            self._write(0, len(self.ids))
+            self._write(self.ids, self.ends)
         self.file.close()
         self.sink.close()
 
-    def _write(self, start: int, stop: int) -> None:
-        lists = [
-            pa.FixedSizeListArray.from_arrays(pa.array(x[start:stop]), self.length) for x in (self.ids, self.segments)
-        ]
-        here = json.dumps([doc_id for at, doc_id in self.started if start <= at < stop])
-        self.file.write_batch(pa.record_batch(lists, schema=self.schema), custom_metadata={"documents": here})
+    def _write(self, ids: np.ndarray, ends: np.ndarray) -> None:
+        fill = (0, -len(ids) % self.length)
+        columns = [np.pad(x, fill) for x in (ids, np.ones(len(ids), bool), ends)]
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in columns]
+        count = int(np.count_nonzero(ends))
+        named, self.waiting = json.dumps(self.waiting[:count]), self.waiting[count:]
+        self.file.write_batch(pa.record_batch(lists, schema=self.schema), custom_metadata={"documents": named})
 
 
 class SequenceFile:
@@ -92,51 +89,67 @@ class SequenceFile:
         local = isinstance(fs, pafs.LocalFileSystem)
         self.file = pa.ipc.open_file(pa.memory_map(path) if local else fs.open_input_file(path))
         self.batches = self.file.num_record_batches
-        self.length = self.file.schema.field("ids").type.list_size
 
     def __len__(self) -> int:
         last = self.file.get_batch(self.batches - 1).num_rows if self.batches else 0
         return max(0, self.batches - 1) * BATCH_SEQUENCES + last
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and segments of sequence ``i``."""
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray, pa.BooleanArray]:
+        """Ids, mask and document ends of sequence ``i``, all views of the file."""
         if not 0 <= i < len(self):
             raise IndexError(i)
-        ids, segments, _ = self.batch(i // BATCH_SEQUENCES)
-        at = i % BATCH_SEQUENCES * self.length
-        return ids[at : at + self.length], segments[at : at + self.length]
-
-    def batch(self, i: int) -> tuple[np.ndarray, np.ndarray, list[int | None]]:
-        """All ids and segments of a batch, and the documents that start in it."""
-        batch, metadata = self.file.get_batch_with_custom_metadata(i)
-        arrays = [batch.column(k).values.to_numpy(zero_copy_only=True) for k in range(2)]
-        return *arrays, json.loads(metadata[b"documents"])
+        batch = self.file.get_batch(i // BATCH_SEQUENCES)
+        ids, mask, ends = (column[i % BATCH_SEQUENCES].values for column in batch.columns)
+        return ids.to_numpy(zero_copy_only=True), mask, ends
 
     def documents(self) -> Iterator[tuple[int | None, np.ndarray]]:
         """Each document's id and token ids, in the order of the file."""
-        doc_id, parts, last = None, [], 0
+        parts = []
         for i in range(self.batches):
-            ids, segments, started = self.batch(i)
-            end = int(np.count_nonzero(segments))
-            segments = segments[:end]
-            cuts = np.flatnonzero(np.diff(segments, prepend=np.uint16(last))).tolist()
-            for at, start in enumerate(cuts):
-                parts.append(ids[(cuts[at - 1] if at else 0) : start])
-                if last:
-                    yield doc_id, np.concatenate(parts)
-                doc_id, parts, last = started[at], [], int(segments[start])
-            parts.append(ids[(cuts[-1] if cuts else 0) : end])
-        if last:
-            yield doc_id, np.concatenate(parts)
-
-
-def cut_at_spaces(text: str, part: int = PART) -> list[str]:
-    """The text in parts that the tokenizer treats alike: a part ends before a space."""
-    parts, start = [], 0
-    while len(text) - start > part and (space := text.find(" ", start + part)) >= 0:
-        parts.append(text[start:space])
-        start = space
-    return [*parts, text[start:]]
+            batch, metadata = self.file.get_batch_with_custom_metadata(i)
+            ids, mask, ends = (column.values for column in batch.columns)
+            ids, start = ids.to_numpy(zero_copy_only=True)[: mask.true_count], 0
+            stops = np.flatnonzero(ends.to_numpy(zero_copy_only=False)) + 1
+            for doc_id, stop in zip(json.loads(metadata[b"documents"]), stops.tolist(), strict=True):
+                yield doc_id, np.concatenate([*parts, ids[start:stop]])
+                parts, start = [], stop
+            parts.append(ids[start:])
+
+
+class Encoder:
+    """Token ids of texts; remembers the words met so far.
+
+    The tokenizer drops white space and never joins what it separates, so a word
+    has the same ids wherever it stands.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each closed by ``end_id``, and how many each has."""
+        data, offsets = utf8(texts)
+        starts = np.union1d(runs(~SPACE[data], offsets)[0], offsets[:-1][np.diff(offsets) > 0])
+        ends = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+        words = pa.LargeStringArray.from_buffers(len(starts), ends, pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
+        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [word for word in distinct if word not in self.known]
+        for i in range(0, len(new), 5000):
+            some = new[i : i + 5000]
+            for word, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[word] = np.array(made.ids, np.uint32).tobytes()
+        pieces = [self.known[word] for word in distinct]
+        flat = np.frombuffer(b"".join(pieces), np.uint32)
+        counts = np.array([len(x) for x in pieces], np.int64) // 4
+        sizes = per_text(counts[which], starts, offsets)
+        ids = flat[spread((np.cumsum(counts) - counts)[which], counts[which])]
+        return np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
 
 
 def write_sequences(docs: DataFrame, folder: str, vocabulary: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
@@ -152,25 +165,15 @@ def write_sequences(docs: DataFrame, folder: str, vocabulary: str, length: int =
         shared = docs.sparkSession.sparkContext.broadcast(stream.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        narrow = tokenizer.get_vocab_size() <= 1 << 16
+        encode = Encoder(shared.value)
+        narrow = encode.tokenizer.get_vocab_size() <= 1 << 16
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
         writer = None
         for batch in batches:
-            for piece in slices(batch, 1 << 18):
+            for piece in slices(batch, SLICE_BYTES):
                 writer = writer or SequenceWriter(path, length, np.dtype(np.uint16 if narrow else np.uint32))
-                parts = [cut_at_spaces(text) for text in piece.column("text").to_pylist()]
-                found = iter(tokenizer.encode_batch_fast([x for text in parts for x in text], add_special_tokens=False))
-                ids, sizes = [], []
-                for text in parts:
-                    own = [i for _ in text for i in next(found).ids]
-                    ids += [*own, end_id]
-                    sizes.append(len(own) + 1)
-                writer.add(piece.column("doc_id").to_pylist(), np.array(ids, np.uint32), np.array(sizes))
+                writer.add(piece.column("doc_id").to_pylist(), *encode(piece.column("text"), end_id))
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"part": part, "file": path, "documents": writer.documents, "tokens": writer.tokens}])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.fs as pafs
 import pytest
 
@@ -85,22 +86,25 @@ def test_sequences_are_views_of_equal_length(tmp_path):
     made = token_files.SequenceFile(str(tmp_path / "a.arrow"))
     assert len(made) == -(-len(ids) // 8)
     for i in (0, 63, 64, 65, len(made) - 1):
-        tokens, segments = made[i]
-        assert len(tokens) == len(segments) == 8
+        tokens, mask, ends = made[i]
+        assert len(tokens) == len(mask) == len(ends) == 8
         assert not tokens.flags.owndata
-        real = segments > 0
-        assert tokens[real].tolist() == ids[i * 8 : i * 8 + 8].tolist()
+        assert tokens[: mask.true_count].tolist() == ids[i * 8 : i * 8 + 8].tolist()
+        stops = np.flatnonzero(ends.to_numpy(zero_copy_only=False)) + i * 8 + 1
+        assert set(stops.tolist()) == set(np.cumsum(sizes).tolist()) & set(range(i * 8 + 1, i * 8 + 9))
     assert [d for d, _ in made.documents()] == list(range(400))
     with pytest.raises(IndexError):
         made[len(made)]
 
 
-def test_parts_of_a_long_text_make_the_same_ids():
+def test_words_alone_have_the_ids_of_whole_texts():
     rng = random.Random(1)
-    text = "".join(rng.choice(["word", " ", "  ", "é", "é", "\n", "don't", "42", "漢字", "́"]) for _ in range(3000))
-    parts = token_files.cut_at_spaces(text, 50)
-    assert "".join(parts) == text
-    assert [i for p in parts for i in encoded(p)[:-1]] == encoded(text)[:-1]
+    bits = ["word", "Word", " ", "  ", "\t", "\n", "é", "e\u0301", "\u0301", "don't", "42", "漢字", "<|endoftext|>", "'s", "\u00a0", "\x0b", "ΟΔΟΣ", "!!"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 60))) for _ in range(300)] + ["", " ", None]
+    with open(token_files.vocabulary_path(), encoding="utf-8") as stream:
+        encode = token_files.Encoder(stream.read())
+    ids, sizes = encode(pa.array(texts), token_files.END_ID)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [encoded(t) for t in texts]
 
 
 def test_no_files_for_no_documents(spark, odd_documents, tmp_path):
