@@ -25,7 +25,9 @@ from tallyframe.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 # Words are kept by length, up to these; longer ones are merged one by one.
 WIDTHS = np.array([8, 16, 32])
-CACHED_SYMBOLS = 8_000_000
+# Merges remembered in a worker, over all widths; more are forgotten after a slice of text.
+REMEMBERED_BYTES = 48 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Pieces:
@@ -122,10 +124,12 @@ class Merges:
         self.at, self.merged = (np.zeros(1024, np.int32) for _ in range(2))
         self.after = np.zeros((1024, 2), np.int32)
 
+    def held(self) -> int:
+        """Bytes that the nodes take."""
+        return sum(x.nbytes for x in (self.symbols, self.waiting, self.at, self.merged, self.after))
+
     def roots(self, words: list[str]) -> np.ndarray:
         """The nodes of the unmerged words."""
-        if self.size * self.width > CACHED_SYMBOLS:
-            self.forget()
         new = [w for w in words if w not in self.known]
         if new:
             text = "".join([w.ljust(self.width, "\0") for w in new])
@@ -246,6 +250,9 @@ class Segmented:
             starts[k], counts[k] = total, len(values)
             flat.append(values)
             total += len(values)
+        if sum(merges.held() for merges in self.merges) > REMEMBERED_BYTES:
+            for merges in self.merges:
+                merges.forget()
         return np.concatenate(flat)[spread(starts, counts)], counts
 
 
@@ -291,7 +298,7 @@ def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) ->
         lists, lossless = encode_texts(batch.column("text"), keys, words[0])
         return pa.record_batch([batch.column("doc_id"), lists, pa.array(lossless)], ["doc_id", "pieces", "lossless"])
 
-    return map_slices(documents(docs), one_slice, "doc_id bigint, pieces array<int>, lossless boolean", 4 << 20)
+    return map_slices(documents(docs), one_slice, "doc_id bigint, pieces array<int>, lossless boolean", SLICE_BYTES)
 
 
 def model_path(folder: str | None = None) -> str:
