@@ -78,7 +78,9 @@ def pack(spark: SparkSession, docs: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def unpack(batch: pa.RecordBatch | pa.Table) -> Iterator[Block]:
-    for row in batch.select(["block", "ids", "sizes", "body"]).to_pylist():
+    batch = batch.select(["block", "ids", "sizes", "body"])
+    for i in range(batch.num_rows):
+        (row,) = batch.slice(i, 1).to_pylist()
         numbers = np.frombuffer(row["ids"], np.int64).reshape(2, -1)
         sizes = np.frombuffer(row["sizes"], np.int64)
         offsets = np.concatenate([[0], np.cumsum(sizes)])

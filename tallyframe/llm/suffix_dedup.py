@@ -31,7 +31,7 @@ from tallyframe.sources.tables import read_table
 
 LENGTH = 100
 ANCHOR = 32
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 PART = 1 << 20
 # Runs of strings that a bucket may get; about six megabytes of text.
 LARGEST_BUCKET = 1 << 15

@@ -141,8 +141,9 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     have = _powers[base]
-    while len(have) <= n:
-        have = np.concatenate([have, have * np.uint64(pow(base, len(have), 2**64))])
+    size = (n >> 16) + 1 << 16
+    while len(have) < size:
+        have = np.concatenate([have, have[: size - len(have)] * np.uint64(pow(base, len(have), 2**64))])
     _powers[base] = have
     return have
 
