@@ -23,7 +23,7 @@ from tallyframe.functions.formatting import audit_line, format_amount
 from tallyframe.functions.parsing import REVENUE_TYPE, parse_transactions, rejected_rows, valid_rows
 from tallyframe.functions.rules import draft_category, transaction_category
 from tallyframe.operators.dedup import latest_per_key
-from tallyframe.sources.csv_files import read_csv_by_header, write_csv
+from tallyframe.sources.csv_files import csv_reader, read_csv_by_header, write_csv
 from tallyframe.sources.tables import read_table
 
 FEED_TABLE = "txn_feed"
@@ -196,11 +196,8 @@ def classify_csv_files(
     )
     write_csv(classify(valid_rows(observed)), output_path)
     report = observation.get
-    rows = (
-        spark.read.option("header", True)
-        .schema(f"transaction_id string, revenue {REVENUE_TYPE}, category string")
-        .csv(output_path)
-    )
+    written = f"transaction_id string, revenue {REVENUE_TYPE}, category string"
+    rows = csv_reader(spark).schema(written).csv(output_path)
     return ClassificationRun(
         rows, int(report["processed"]), report["total_revenue"], int(report["rejected"])
     )

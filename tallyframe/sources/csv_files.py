@@ -4,15 +4,37 @@ Columns are matched by header name, never by position: files may list their
 columns in any order and carry extra columns. Headers are read from the first
 line of each file, so the data is scanned only once. Every field is read as text so
 that typing and validation happen in one place (see ``functions.parsing``).
+
+Text survives a round trip unchanged: fields may hold commas, quotes, backslashes
+and line breaks, null is an empty field and empty text a quoted empty one. A field
+may span lines, so a file is read by one task; write large tables in many files.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+# Written as ISO 8601 with microseconds and offset, which any session reads back exactly.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+ROWS_PER_FILE = 1_000_000
+
+
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that keeps every text as written, and tells null from empty text.
+
+    Spark replaces an empty field by the null marker before it looks for that marker
+    among all values, so the marker must be a text that no file can hold: a new one
+    for each reader.
+    """
+    return spark.read.options(
+        header=True, inferSchema=False, multiLine=True, escape='"', nullValue=uuid.uuid4().hex, emptyValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
+
 
 def _header_fields(line):
     return F.transform(F.split(line, ","), lambda f: F.btrim(f, F.lit(" \t\"")))
@@ -90,8 +112,7 @@ def read_csv_by_header(
         )
     frames = []
     for group_files in groups.values():
-        reader = spark.read.options(header=True, inferSchema=False, escape='"')
-        frames.append(reader.csv(sorted(group_files)).select(*wanted))
+        frames.append(csv_reader(spark).csv(sorted(group_files)).select(*wanted))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -101,9 +122,11 @@ def read_csv_by_header(
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header, replacing whatever ``path`` held.
 
-    Spark writes a folder of part files in parallel; no order is promised.
-    Values keep their surrounding spaces, and quotes inside them are doubled.
+    Spark writes a folder of part files in parallel; no order is promised. Times
+    are written with their offset from UTC. :func:`csv_reader` reads the same values back.
     """
-    df.write.mode("overwrite").options(
-        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    columns = [F.date_format(c, TIME_FORMAT).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+    df.select(*columns).write.mode("overwrite").options(
+        header=True, escape='"', nullValue="", emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     ).csv(path)

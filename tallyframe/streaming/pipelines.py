@@ -234,6 +234,41 @@ def stream_sensor_rollup(
     )
 
 
+# ------------------------------------------------------------ abandoned carts
+
+
+def stream_idle_carts(
+    lines: DataFrame, output_path: str, checkpoint_path: str, idle_minutes: int = 30, trigger: dict[str, object] | None = None
+) -> StreamingQuery:
+    """Report each visit to a cart once it has been left alone for ``idle_minutes``.
+
+    A visit is a cart's lines that each follow the previous one sooner than that. It
+    is kept as stream state until the newest line read is ``idle_minutes`` past its last
+    one (to the millisecond, as Spark keeps event time), then appended to the output and
+    dropped. Lines must arrive in the order of ``added_at``. ``trigger`` is passed to
+    Spark, such as ``{"processingTime": "1 minute"}`` to keep running; by default the
+    query stops once it has caught up.
+    """
+    # Spark joins lines exactly one gap apart, which here are two visits: hence a microsecond less.
+    gap = f"{idle_minutes * 60 - 1} seconds 999999 microseconds"
+    visits = lines.withWatermark("added_at", "0 seconds").groupBy("cart_id", F.session_window("added_at", gap)).agg(
+        F.min("added_at").alias("first_added_at"),
+        F.max("added_at").alias("last_added_at"),
+        F.min("customer_id").alias("customer_id"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+    )
+    return (
+        visits.drop("session_window")
+        .writeStream.format("parquet")
+        .option("path", output_path)
+        .option("checkpointLocation", checkpoint_path)
+        .outputMode("append")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 # ------------------------------------------------- continuous classification
 
 
