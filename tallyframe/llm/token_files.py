@@ -36,7 +36,7 @@ LENGTH = 2048
 BATCH_SEQUENCES = 64
 # Texts are encoded in slices of this many bytes, each of their distinct words once.
 SLICE_BYTES = 4 << 20
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 300_000
 
 
 class SequenceWriter:
@@ -133,17 +133,22 @@ class Encoder:
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and how many each has."""
         data, offsets = utf8(texts)
-        starts = np.union1d(runs(~SPACE[data], offsets)[0], offsets[:-1][np.diff(offsets) > 0])
+        first = np.zeros(len(data), bool)
+        first[runs(~SPACE[data], offsets)[0]] = first[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(first)
         ends = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
         words = pa.LargeStringArray.from_buffers(len(starts), ends, pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
         distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [word for word in distinct if word not in self.known]
-        for i in range(0, len(new), 5000):
-            some = new[i : i + 5000]
-            for word, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(made.ids, np.uint32).tobytes()
+        for i in range(0, len(new), 20_000):
+            # One call for many words: each id comes with the number of its word.
+            some = new[i : i + 20_000]
+            made = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            sizes = np.bincount(np.array(made.word_ids, np.int64), minlength=len(some))
+            body, cuts = np.array(made.ids, np.uint32).tobytes(), (np.cumsum(sizes) * 4).tolist()
+            self.known.update(zip(some, map(body.__getitem__, map(slice, [0, *cuts[:-1]], cuts)), strict=True))
         pieces = [self.known[word] for word in distinct]
         flat = np.frombuffer(b"".join(pieces), np.uint32)
         counts = np.array([len(x) for x in pieces], np.int64) // 4
