@@ -58,30 +58,31 @@ def neighbor_pairs(adj: DataFrame, tile: int = 2000) -> DataFrame:
     """``(center, x, y)`` for every pair of distinct neighbours ``x < y`` of ``center``.
 
     Each center's neighbours are hashed into ``ceil(degree / tile)`` tiles; the
-    left side is replicated once per right tile and vice versa, and the join on
-    ``(center, left tile, right tile)`` gives groups of at most about ``tile²``
-    pairs. Low-degree centers have one tile and no replication.
+    join on ``(center, lower tile, higher tile)`` gives groups of at most about
+    ``tile²`` pairs, each two tiles once. Low-degree centers have one tile and no
+    replication.
     """
     deg = degrees(adj)
     tiled = adj.join(deg, "node").withColumn(
         "tiles", F.greatest(F.lit(1), F.ceil(F.col("degree") / F.lit(tile))).cast("int")
     )
     tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("neighbor"), F.col("tiles")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    onward, back = F.explode(F.sequence(F.col("tile"), F.col("tiles") - 1)), F.explode(F.sequence(F.lit(0), F.col("tile")))
     left = tiled.select(
         F.col("node").alias("center"),
         F.col("neighbor").alias("x"),
         F.col("tile").alias("tx"),
-        other.alias("ty"),
+        onward.alias("ty"),
     )
     right = tiled.select(
         F.col("node").alias("center"),
         F.col("neighbor").alias("y"),
-        other.alias("tx"),
+        back.alias("tx"),
         F.col("tile").alias("ty"),
     )
     joined = left.join(right, ["center", "tx", "ty"])
-    return joined.where(F.col("x") < F.col("y")).select("center", "x", "y")
+    pairs = joined.where((F.col("tx") < F.col("ty")) | (F.col("x") < F.col("y")))
+    return pairs.select("center", F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
 
 
 def mutual_counts(adj: DataFrame, tile: int = 2000) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from compare import assert_same_rows, duckdb_for, duckdb_rows, spark_rows
 
 from tallyframe.plans.catalog import checkout, exchange
+from tallyframe.plans.catalog import products as catalog
 from tallyframe.plans.oracle import load_sql
 from tallyframe.sources.csv_files import csv_reader, write_csv
 from tallyframe.streaming import pipelines as P
@@ -103,3 +104,11 @@ def test_each_idle_visit_is_reported_once(spark, tmp_path):
     assert seen[0] == []
     assert seen[1] == [second]
     assert seen[2] == [(1, at(1, 10), at(1, 10, 59, 58), "C1", 4, 6), second, (2, at(1, 10, 50), at(1, 10, 50), None, 1, 1)]
+
+
+def test_attributes_of_odd_objects(spark):
+    texts = ['{"a":1} junk', '{"a":1,"a":2,"b":"x"}', '{"a":', "[1]", "{}", None, '{"A":null,"b":[1, 2]}', '{"a":1},{"b":2}', "{'a':1}", ""]
+    table = spark.createDataFrame([(i, "n", "c", 1, t, at(1), False) for i, t in enumerate(texts)], PRODUCT)
+    rows = sorted(tuple(r) for r in catalog.catalog_attribute_rows(table).collect())
+    assert rows == [(1, "a", "1"), (1, "b", "x"), (6, "A", None), (6, "b", "[1,2]")]
+    assert [tuple(r) for r in catalog.catalog_attribute_keys(table).collect()] == [("b", 2), ("A", 1), ("a", 1)]
