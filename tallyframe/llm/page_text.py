@@ -32,7 +32,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-SILENT = frozenset("head svg math button select option object".split())
+SILENT = frozenset("head svg button select datalist option object".split())
+# All that may stand in a head; anything else ends one that is not closed.
+HEAD = frozenset("base basefont bgsound link meta".split())
 CLOSES_P = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "body", "html", "li", "dt", "dd"}
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = {"ul", "ol", "menu", "dl", "table"}
@@ -51,11 +53,12 @@ NOISE = (
 MAIN = ("article", "content", "post", "entry", "story", "main", "body", "text")
 
 
+# Every quote matches in one way only, so that a page cut off inside a tag takes no longer than others.
 # Comments and declarations, elements whose content is no markup, tags (quoted values may hold ">"), and text.
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
-    r"""|<(script|style|textarea|title|noscript|template|iframe)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1[^>]*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>|<[/a-z][^<>]*\Z|([^<]+|<)""",
+    r"""|<(script|style|textarea|title|noscript|template|iframe)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1[^>]*>|\Z)"""
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+(?=>)|[^>]*+)>|<[/a-z][^<>]*\Z|([^<]+|<)""",
     re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"""([a-z][\w-]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""", re.IGNORECASE)
@@ -83,7 +86,7 @@ class Page:
         self.open: list[int] = [0]
         self.pending: list[str] = []
         self.silent: list[str] = []
-        self.links = 0
+        self.links = self.paragraphs = 0
 
     def feed(self, html: str) -> None:
         for m in TOKEN.finditer(html):
@@ -96,8 +99,10 @@ class Page:
         self.flush()
 
     def handle_starttag(self, tag: str, attributes: str) -> None:
-        if tag == "body":
+        if tag == "body" or (self.silent == ["head"] and tag not in HEAD | SILENT):
             self.silent = []
+        if tag == "svg" and attributes.endswith("/"):
+            return
         if self.silent or tag in SILENT:
             self.silent += [tag] if tag in SILENT else []
         elif tag == "br":
@@ -106,7 +111,7 @@ class Page:
             self.links = 1
         elif tag in BLOCKS:
             self.flush()
-            if tag in CLOSES_P:
+            if tag in CLOSES_P and self.paragraphs:
                 self.close_to({"p"}, HOLDERS | {"td", "th"})
             if tag in SIBLINGS:
                 self.close_to(SIBLINGS[tag], HOLDERS)
@@ -115,6 +120,7 @@ class Page:
             hint, marked = described(attributes) if attributes else ("none", False)
             self.nodes.append(Node(tag, self.open[-1], hint, marked))
             self.open.append(len(self.nodes) - 1)
+            self.paragraphs += tag == "p"
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
@@ -131,6 +137,7 @@ class Page:
         for i in range(len(self.open) - 1, 0, -1):
             tag = self.nodes[self.open[i]].tag
             if tag in tags:
+                self.paragraphs -= sum(self.nodes[k].tag == "p" for k in self.open[i:])
                 del self.open[i:]
                 return
             if tag in stops:
