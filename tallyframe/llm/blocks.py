@@ -142,9 +142,9 @@ def pooled_totals(questions: DataFrame) -> DataFrame:
     return questions.groupBy("pool").applyInArrow(answer, "pool bigint, block bigint, n binary, total bigint, kinds bigint")
 
 
-def answers(rows: pa.Table) -> np.ndarray:
-    """All sums for one block, in the ascending order of its keys."""
-    return np.frombuffer(b"".join(rows.sort_by("pool")["n"].to_pylist()), np.int64)
+def answers(rows: pa.Table, kind: type = np.int64) -> np.ndarray:
+    """All answers for one block, in the ascending order of its keys."""
+    return np.frombuffer(b"".join(rows.sort_by("pool")["n"].to_pylist()), kind)
 
 
 def binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:

@@ -1,277 +1,222 @@
-"""Language-model scores from a probabilistic suffix tree over the spelling of words.
-
-A state of the tree is a context: the last letters, back to the start of the
-word at most. Contexts of up to ``DEPTH`` symbols are candidates if they are
-frequent enough, and stay only if the symbols after them depart clearly from
-those after their own suffix. Distributions are smoothed towards the suffix's.
-A text is scored symbol by symbol in the state of its longest retained suffix.
-Words seen in training are states of their own: a word's frequency after the
-word before it is smoothed towards its overall frequency, and this towards the
-tree's probability of its spelling, by the number of distinct words.
-
-Each text is its words, lower-cased, and one end mark. As a plain baseline, the
-texts also get the smoothed frequency of their words among all training tokens.
+"""Language-model scores from a probabilistic suffix tree over letters.
+
+A text is read as the bytes of its words, lower-cased, with one mark after each word
+and one at the end. A state of the tree is a context: up to ``DEPTH`` of the symbols
+just read, across words. The tree has every context of the training texts for which
+the divergence test holds: the symbols after it, each predicted as if it had not been
+counted itself, must be likelier by ``DIVERGENCE`` nats than in the state of its
+longest retained suffix. Distributions are smoothed towards that suffix's, by the
+number of different symbols seen. A text's score is the sum over its symbols, each in
+the longest retained suffix of what stands before it.
+
+The test is the only thing that limits the tree, which grows with the corpus. It is
+therefore a table and never in one place: texts are packed into blocks, and each
+block asks once for every distinct window of a context and its next symbol.
+
+As a plain baseline, texts also get the smoothed frequency of their words among all
+training tokens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.blocks import Block, answers, ask, binary, pack, pooled_totals, pools, unpack
-from tallyframe.llm.text import LOWER, SPACE, fold, mix, per_text, prefix_hash, runs, span_hash, spread, utf8
+from tallyframe.llm.text import LOWER, SPACE, fold, mix, per_text, prefix_hash, runs, span_hash, unmix
 from tallyframe.session import fresh_folder
 from tallyframe.sources.tables import read_table
 
-BLOCK_BYTES = 24 << 20
-SLICE_BYTES = 4 << 20
-DEPTH = 7
-# Share of all symbols that must follow a context: no depth has more than 1 / LEAST_SHARE contexts.
-LEAST_SHARE = 2e-5
+BLOCK_BYTES = 16 << 20
+SLICE_BYTES = 1 << 20
+# Symbols of context; with the next one they must fit in 63 bits.
+DEPTH = 5
 # Gain in log-likelihood, in nats, that keeps a context.
-DIVERGENCE = 12.0
-# Least weight of a word's overall frequency against its frequency after another word.
-CONTEXT_WEIGHT = 6.0
+DIVERGENCE = 5.0
 WORD_END, TEXT_END = 32, 10  # neither occurs in a word
-# Stands for the start of a text before its first word, and for its end after the last.
-EDGE = np.uint64(0x5851F42D4C957F2D)
 
 
 @dataclass
-class Words:
-    hashes: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
+class Slice:
+    """A few megabytes of a block, lower-cased; ``first`` is the number of its first text in the block."""
+
     data: np.ndarray
     offsets: np.ndarray
     first: int
 
 
-def slices(block: Block) -> Iterator[Words]:
-    """Words of a block, a few megabytes of text at a time; ``first`` is the slice's first text."""
+def slices(block: Block) -> Iterator[Slice]:
     start, n = 0, len(block.offsets) - 1
     while start < n:
         stop = max(start + 1, int(np.searchsorted(block.offsets, block.offsets[start] + SLICE_BYTES, "right")) - 1)
         offsets = block.offsets[start : stop + 1] - block.offsets[start]
-        data = LOWER[block.data[block.offsets[start] : block.offsets[stop]]]
-        starts, ends = runs(~SPACE[data], offsets)
-        yield Words(span_hash(prefix_hash(data), starts, ends) | np.uint64(1), starts, ends, data, offsets, start)
+        yield Slice(LOWER[block.data[block.offsets[start] : block.offsets[stop]]], offsets, start)
         start = stop
 
 
-def grams(words: Words, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``DEPTH`` symbols of context and the next one as a 64-bit number each, with their weights.
+def word_hashes(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Odd hashes of all words, and where each starts."""
+    starts, ends = runs(~SPACE[part.data], part.offsets)
+    return span_hash(prefix_hash(part.data), starts, ends) | np.uint64(1), starts
+
 
-    Context before the word's start is the end mark of the word before it, once, and zeros.
+def windows(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol with the ``DEPTH`` before it as one number, itself lowest, and where each text starts.
+
+    Before a text stand one end mark and zeros.
     """
-    length = words.ends - words.starts
-    step = np.cumsum(length + 2) - (length + 2)
-    text = np.zeros(int((length + 2).sum()), np.uint64)
-    text[step] = WORD_END
-    inside = np.repeat(words.starts - step - 1, length) + (at := np.repeat(step + 1 - np.cumsum(length) + length, length) + np.arange(int(length.sum())))
-    text[at] = words.data[inside]
-    text[step + length + 1] = WORD_END
-    place = np.arange(len(text)) - np.repeat(step, length + 2)
-    code = text.copy()
+    texts = len(part.offsets) - 1
+    mark = part.offsets[1:] + 2 * np.arange(texts)
+    letters = np.ones(len(part.data) + 2 * texts, bool)
+    letters[mark] = letters[mark + 1] = False
+    whole = np.empty(len(letters), np.uint8)
+    whole[letters] = np.where(SPACE[part.data], WORD_END, part.data)
+    whole[mark], whole[mark + 1] = WORD_END, TEXT_END
+    # Of the marks after a word only the first counts, and none before the first word.
+    inside = (whole != WORD_END) & (whole != TEXT_END)
+    keep = whole != WORD_END
+    keep[1:] |= inside[:-1]
+    symbols = whole[keep]
+
+    ends = np.flatnonzero(symbols == TEXT_END) + 1
+    offsets = np.append(0, ends)
+    padded = np.concatenate([np.zeros(DEPTH - 1, np.uint8), np.full(1, TEXT_END, np.uint8), symbols]).astype(np.uint64)
+    code = padded[DEPTH:].copy()
     for back in range(1, DEPTH + 1):
-        earlier = np.zeros_like(text)
-        earlier[back:] = text[:-back]
-        code |= np.where(place >= back, earlier, 0).astype(np.uint64) << np.uint64(8 * back)
-    return code[place > 0], np.repeat(weight, length + 1)
+        code |= padded[DEPTH - back : len(padded) - back] << np.uint64(8 * back)
+    for place in range(DEPTH - 1):
+        at = offsets[:-1] + place
+        code[at[at < ends]] &= np.uint64((1 << 8 * (place + 2)) - 1)
+    return code, offsets
 
 
-def followed(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word before each word, then before each text's end; keys of both together; and their texts.
+def training(block: Block, folds: int, held_out: int) -> np.ndarray:
+    """Whether each text of the block is learned from, by the CRC32 of its id."""
+    return np.array([crc32(b"" if x is None else str(x).encode()) % folds != held_out for x in block.ids.to_pylist()], bool)
 
-    Keys of pairs are even, those of words odd.
-    """
-    text = np.searchsorted(words.offsets, words.starts, "right") - 1
-    before = np.append(EDGE, words.hashes)[: len(text)]
-    before[np.diff(text, prepend=-1) > 0] = EDGE
-    last = np.full(len(words.offsets) - 1, EDGE)
-    last[text] = words.hashes
-    before = np.concatenate([before, last])
-    after = np.concatenate([words.hashes, np.full(len(last), EDGE)])
-    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + after) & ~np.uint64(1)
-    return before, pair, np.concatenate([text, np.arange(len(last))])
-
-
-def vocabulary(block: Block, learned: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The block's distinct words and pairs of words, ascending, and how often the learned texts have each."""
-    keys, sums = [], []
-    for words in slices(block):
-        _, pair, text = followed(words)
-        key, which = np.unique(np.concatenate([words.hashes, pair]), return_inverse=True)
-        keys.append(key)
-        if learned is not None:
-            weight = learned[np.concatenate([text[: len(words.hashes)], text]) + words.first]
-            sums.append(np.bincount(which, weight, len(key)))
-    if learned is None:
-        return np.unique(np.concatenate(keys)), np.zeros(0)
-    key, which = np.unique(np.concatenate(keys), return_inverse=True)
-    return key, np.bincount(which, np.concatenate(sums), len(key))
 
+def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and the sum of each one's counts."""
+    key, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return key, np.bincount(which, np.concatenate([n for _, n in parts]), len(key))
 
-@dataclass
-class SuffixTree:
-    """The tree as an automaton: next state and log10 probability for every state and symbol class."""
-
-    classes: np.ndarray
-    move: np.ndarray
-    chance: np.ndarray
-    start: int
-
-    def score(self, words: Words) -> np.ndarray:
-        """log10 probability of each word's spelling and end; all words advance together."""
-        length = words.ends - words.starts
-        order = np.argsort(-length, kind="stable")
-        begin, size = words.starts[order], length[order]
-        state, total = np.full(len(order), self.start), np.zeros(len(order))
-        out = np.empty(len(order))
-        symbols, end = self.classes[words.data], self.classes[WORD_END]
-        active = len(order)
-        for i in range(int(size[0]) + 1 if len(size) else 0):
-            left = int(np.searchsorted(-size, -i, "left"))  # words longer than i
-            total[left:active] += self.chance[state[left:active], end]
-            active = left
-            symbol = symbols[begin[:active] + i]
-            total[:active] += self.chance[state[:active], symbol]
-            state[:active] = self.move[state[:active], symbol]
-        out[order] = total
-        return out
-
-    @property
-    def text_end(self) -> float:
-        return float(self.chance[self.start, self.classes[TEXT_END]])
-
-
-def build(symbols: np.ndarray, contexts: np.ndarray, depths: np.ndarray, counts: np.ndarray) -> SuffixTree:
-    """The tree from how often each symbol follows each context (numbers with the last symbol lowest)."""
-    used, coded = np.unique(np.concatenate([symbols, [WORD_END, TEXT_END]]), return_inverse=True)
-    width = len(used) + 1  # the last class stands for all other bytes
-    classes = np.full(256, width - 1)
-    classes[used.astype(int)] = np.arange(width - 1)
-    coded, spare = coded[: len(symbols)], max(1, 256 - len(used))
-
-    root = np.bincount(coded[depths == 0], counts[depths == 0], width) + 0.5
-    root[-1] = 0.5 * spare
-    levels = [(np.zeros(1, np.uint64), (root / root.sum())[None])]
-    retained: list[np.ndarray] = [np.zeros(1, np.uint64)]
-    for depth in range(1, DEPTH + 1):
-        here = depths == depth
-        keys, which = np.unique(contexts[here], return_inverse=True)
-        table = np.zeros((len(keys), width), np.float64)
-        np.add.at(table, (which, coded[here]), counts[here])
-        # The longest shorter context that was kept, whose distribution this one is smoothed towards.
-        above = np.zeros((len(keys), width))
-        found = np.zeros(len(keys), bool)
-        for lower in range(depth - 1, -1, -1):
-            kept, chance = levels[lower]
-            suffix = keys & np.uint64((1 << 8 * lower) - 1)
-            at = np.minimum(np.searchsorted(kept, suffix), max(0, len(kept) - 1))
-            new = ~found & (kept[at] == suffix) if len(kept) else np.zeros(len(keys), bool)
-            above[new], found = chance[at[new]], found | new
-        total, kinds = table.sum(axis=1, keepdims=True), (table > 0).sum(axis=1, keepdims=True)
-        chance = (table + kinds * above) / (total + kinds)
-        gain = (table * np.log(chance / above)).sum(axis=1)
-        keep = gain >= DIVERGENCE
-        levels.append((keys[keep], chance[keep]))
-        retained.append(keys[keep])
-
-    # Every prefix of a kept context becomes a state too, so that each move is known from the state alone.
-    states = [set(x.tolist()) for x in retained]
-    for depth in range(DEPTH, 1, -1):
-        states[depth - 1] |= {x >> 8 for x in states[depth]}
-    states[1].add(WORD_END)
-    number = {(d, x): i for i, (d, x) in enumerate((d, x) for d in range(DEPTH + 1) for x in sorted(states[d]))}
-    move, chance = np.zeros((len(number), width), np.int32), np.zeros((len(number), width))
-    known = [dict(zip(k.tolist(), range(len(k)), strict=True)) for k, _ in levels]
-    for (depth, x), i in number.items():
-        if depth:
-            suffix = next(number[d, y] for d in range(depth - 1, -1, -1) if (d, y := x & (1 << 8 * d) - 1) in number)
-            move[i], chance[i] = move[suffix], chance[suffix]
-        if x in known[depth]:
-            chance[i] = levels[depth][1][known[depth][x]]
-        for symbol in range(width - 1) if depth < DEPTH else ():
-            target = number.get((depth + 1, x << 8 | int(used[symbol])))
-            if target is not None:
-                move[i, symbol] = target
-    chance[:, -1] /= spare
-    return SuffixTree(classes, move, np.log10(np.maximum(chance, 1e-300)).astype(np.float32), number[1, WORD_END])
-
-
-def letter_contexts(blocks: DataFrame, folds: int, held_out: int) -> DataFrame:
-    """``(code, n)``: in how many places of the distinct training words each of the :func:`grams` stands.
-
-    The tree spells words not seen before, so a word counts once, however frequent.
-    """
 
-    def spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def occurrences(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys below 2^63, and how often each stands in a learned text."""
+    flagged, n = np.unique(keys << np.uint64(1) | learned, return_counts=True)
+    key = flagged >> np.uint64(1)
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return key[first], np.add.reduceat(n * (flagged & np.uint64(1)).astype(np.int64), first)
+
+
+def asked(blocks: DataFrame, folds: int, held_out: int, count: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of :func:`ask` for the distinct words, and for the distinct windows, of every block."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in unpack(batch):
-                learned = training(block, folds, held_out)
-                for words in slices(block):
-                    text = np.searchsorted(words.offsets, words.starts, "right") - 1 + words.first
-                    own = np.flatnonzero(learned[text])
-                    own = own[np.unique(words.hashes[own], return_index=True)[1]]
-                    size = words.ends[own] - words.starts[own]
-                    letters = words.data[spread(words.starts[own], size)]
-                    yield pa.record_batch([binary(letters, np.append(0, np.cumsum(size)))], ["word"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                learned, parts = training(block, folds, held_out), [(np.zeros(0, np.uint64), np.zeros(0))]
+                for part in slices(block):
+                    word, starts = word_hashes(part)
+                    key, which = np.unique(word, return_inverse=True)
+                    own = learned[np.searchsorted(part.offsets, starts, "right") - 1 + part.first]
+                    parts.append((key, np.bincount(which, own, len(key))))
+                yield ask(block.key, *counted(parts), count)
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column("word"))
-            one = Words(np.zeros(0, np.uint64), offsets[:-1], offsets[1:], data, offsets, 0)
-            code, n = np.unique(grams(one, np.ones(len(offsets) - 1))[0], return_counts=True)
-            yield pa.record_batch([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
+            for block in unpack(batch):
+                learned, parts = training(block, folds, held_out).astype(np.uint64), []
+                for part in slices(block):
+                    code, offsets = windows(part)
+                    own = np.repeat(learned[part.first : part.first + len(offsets) - 1], np.diff(offsets))
+                    key, n = occurrences(code, own)
+                    parts.append((mix(key), n))
+                yield ask(block.key, *counted(parts), count)
 
-    words = blocks.mapInArrow(spellings, "word binary").distinct()
-    return words.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    schema = "pool bigint, block bigint, keys binary, n binary"
+    return blocks.mapInArrow(words, schema), blocks.mapInArrow(contexts, schema)
 
 
-def train(blocks: DataFrame, folds: int, held_out: int, texts: int) -> SuffixTree:
-    """The tree over all training texts of ``blocks``; ``texts`` is how many there are."""
+def window_counts(questions: DataFrame) -> DataFrame:
+    """``(pool, code, n)``: every distinct window once, with its number in the training texts."""
 
-    folder = fresh_folder(blocks.sparkSession, "grams")
-    letter_contexts(blocks, folds, held_out).write.parquet(folder)
-    counted = blocks.sparkSession.read.parquet(folder)
-    symbols = (counted.agg(F.sum("n")).first()[0] or 0) + texts
-    byte = F.col("code").bitwiseAND(F.lit(255))
-    context = F.shiftrightunsigned("code", 8)
-    found = []
-    for depth in range(DEPTH + 1):
-        # A context that reaches before the word's start has zeros there and belongs to a lower depth.
-        key = context.bitwiseAND(F.lit((1 << 8 * depth) - 1))
-        whole = F.lit(True) if not depth else F.shiftrightunsigned(key, 8 * (depth - 1)) > 0
-        followed = counted.where(whole).groupBy(key.alias("context"), byte.alias("symbol")).agg(F.sum("n").alias("n"))
-        by_context = followed.groupBy("context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("next"))
-        frequent = by_context.where(F.col("total") >= max(2.0, LEAST_SHARE * symbols)).select("context", F.inline("next"))
-        found.append(frequent.withColumn("depth", F.lit(depth)))
-    rows = found[0]
-    for more in found[1:]:
-        rows = rows.union(more)
-    table = rows.toArrow()
-    symbol, key, n, depth = (table[c].to_numpy() for c in ("symbol", "context", "n", "depth"))
-    ends = np.array([[TEXT_END, 0, texts, 0], [TEXT_END, WORD_END, texts, 1]]) if texts else np.zeros((0, 4), int)
-    symbol, key, n, depth = (np.concatenate([a, b]) for a, b in zip((symbol, key, n, depth), ends.T, strict=True))
-    return build(symbol, key.astype(np.uint64), depth, n)
+    def add(rows: pa.Table) -> pa.Table:
+        keys, n = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("n", np.uint32)))
+        key, total = counted([(keys, n)])
+        pool = np.full(len(key), rows["pool"][0].as_py())
+        return pa.table({"pool": pool, "code": unmix(key).view(np.int64), "n": total.astype(np.int64)})
 
+    return questions.groupBy("pool").applyInArrow(add, "pool bigint, code bigint, n bigint")
 
-def training(block: Block, folds: int, held_out: int) -> np.ndarray:
-    """Whether each text of the block is learned from, by the CRC32 of its id."""
-    from zlib import crc32
 
-    return np.array([crc32(b"" if x is None else str(x).encode()) % folds != held_out for x in block.ids.to_pylist()], bool)
+def suffix_tree(counts: DataFrame) -> DataFrame:
+    """``(pool, code, chance)``: log10 probability of each window's last symbol in its longest retained context.
 
+    A context has at most 256 next symbols, and a suffix 256 longer contexts, so no
+    group grows with the corpus.
+    """
+
+    def last(symbols: int) -> int:
+        return (1 << 8 * symbols) - 1
 
-def log_sum(count: np.ndarray, log: np.ndarray) -> np.ndarray:
-    """log10 of a count plus a number given by its log10, which may be too small to write out."""
-    return np.where(count > 0, np.log10(np.maximum(count, 1) + 10.0**log), log)
+    spark = counts.sparkSession
+    shorter = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.col("code").bitwiseAND(F.lit(last(d + 1))).alias("code")) for d in range(DEPTH + 1)]))
+    folder = fresh_folder(spark, "contexts")
+    by_depth = counts.select("pool", "n", shorter.alias("at")).groupBy("at.depth", "at.code").agg(F.sum("n").alias("n"), F.max("pool").alias("pool"))
+    by_depth.write.partitionBy("depth").parquet(folder)
+    levels = spark.read.schema("code bigint, n bigint, pool bigint, depth int").parquet(folder)
+
+    context = Window.partitionBy("context")
+    chance = None
+    for depth in range(DEPTH + 1):
+        level = levels.where(F.col("depth") == depth).select("pool", "code", "n", F.shiftright("code", 8).alias("context"))
+        if chance is None:
+            level = level.withColumn("above", F.lit(1 / 256))
+        else:
+            suffix = chance.select(F.col("code").alias("suffix"), F.col("chance").alias("above"))
+            level = level.join(suffix, F.col("code").bitwiseAND(F.lit(last(depth))) == F.col("suffix"))
+        level = level.withColumn("total", F.sum("n").over(context)).withColumn("kinds", F.count_if(F.col("n") > 0).over(context))
+        others = (F.col("n") - 1 + F.col("kinds") * F.col("above")) / (F.col("total") - 1 + F.col("kinds"))
+        gain = F.sum(F.when(F.col("n") > 0, F.col("n") * F.log(others / F.col("above")))).over(context)
+        smoothed = (F.col("n") + F.col("kinds") * F.col("above")) / (F.col("total") + F.col("kinds"))
+        kept = (gain >= DIVERGENCE) if depth else F.col("total") > 0
+        chance = level.select("pool", "code", F.when(kept, smoothed).otherwise(F.col("above")).alias("chance"))
+    return chance.withColumn("chance", F.log10("chance"))
+
+
+def looked_up(questions: DataFrame, tree: DataFrame) -> DataFrame:
+    """Answer the rows of :func:`ask` with the log10 probabilities of their windows."""
+
+    def answer(rows: pa.Table, known: pa.Table) -> pa.Table:
+        key = mix(known["code"].to_numpy().view(np.uint64))
+        order = np.argsort(key)
+        key, chance = key[order], known["chance"].to_numpy()[order].astype(np.float32)
+        sizes = pc.binary_length(rows["keys"]).to_numpy().astype(np.int64) // 8
+        found = chance[np.searchsorted(key, np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64))]
+        return pa.table({"pool": rows["pool"], "block": rows["block"], "n": binary(found, np.append(0, np.cumsum(sizes)))})
+
+    return questions.groupBy("pool").cogroup(tree.groupBy("pool")).applyInArrow(answer, "pool bigint, block bigint, n binary")
+
+
+def symbol_sums(block: Block, chance: np.ndarray) -> np.ndarray:
+    """Sum over each text's symbols of what ``chance`` has for their windows, in the order of the block's questions."""
+    parts = []
+    for part in slices(block):
+        code, offsets = windows(part)
+        key, which = np.unique(code, return_inverse=True)
+        parts.append((mix(key), which.astype(np.int32), offsets))
+    keys = np.unique(np.concatenate([key for key, _, _ in parts]))
+    return np.concatenate([
+        np.add.reduceat(chance[np.searchsorted(keys, key)].astype(np.float64)[which], offsets[:-1]) for key, which, offsets in parts
+    ])
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame:
@@ -280,65 +225,51 @@ def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 5, held_out:
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens that
     training has), ``train_tokens``, ``base_score`` (smoothed token frequencies)
     and ``score`` (suffix tree), both log10 probabilities of the whole text.
-    Null and empty texts are one end mark.
+    Null and empty texts are one end mark. Repeated rows are scored, and learned
+    from, each time. Without training texts all symbols are equally likely.
     """
     blocks = pack(spark, docs, BLOCK_BYTES)
-
-    count = pools(blocks)
-
-    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in unpack(batch):
-                yield ask(block.key, *vocabulary(block, training(block, folds, held_out)), count)
+    words, contexts = asked(blocks, folds, held_out, pools(blocks))
 
     folder = fresh_folder(spark, "word-counts")
-    pooled_totals(blocks.mapInArrow(questions, "pool bigint, block bigint, keys binary, n binary")).write.parquet(folder)
+    pooled_totals(words).write.parquet(folder)
     counts = spark.read.parquet(folder)
     tokens, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     texts = docs.where(fold("doc_id", folds) != held_out).count()
     tokens, kinds = tokens + texts, kinds + (texts > 0)
-    tree = spark.sparkContext.broadcast(train(blocks, folds, held_out, texts))
+
+    folder = fresh_folder(spark, "windows")
+    contexts.write.parquet(folder)
+    questions = spark.read.parquet(folder)
+    chances = looked_up(questions, suffix_tree(window_counts(questions)))
+    found = counts.select(F.lit(True).alias("word"), "pool", "block", "n").union(chances.select(F.lit(False), "pool", "block", "n"))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        blocks = list(unpack(left))
-        word = np.append(vocabulary(blocks[0])[0], np.uint64(0))
-        n = np.append(answers(right), 0)
+        (block,) = unpack(left)
+        n = answers(right.filter(right["word"]))
+        sums = symbol_sums(block, answers(right.filter(pc.invert(right["word"])), np.float32))
+        hashed = [(*word_hashes(part), part) for part in slices(block)]
+        key = np.unique(np.concatenate([word for word, _, _ in hashed]))
         chance = np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1)))
         end = float(np.log10((texts + 0.5) / (tokens + 0.5 * (kinds + 1))))
-        last = tree.value.text_end
-        if tokens:
-            last = float(np.log10((texts + kinds * 10.0**last) / (tokens + kinds)))
-        made = []
-        for block in blocks:
-            for words in slices(block):
-                before, pair, text = followed(words)
-
-                def seen(keys: np.ndarray) -> np.ndarray:
-                    at = np.minimum(np.searchsorted(word[:-1], keys), max(0, len(word) - 2))
-                    return np.where(word[at] == keys, at, len(word) - 1)
-
-                at, ends = seen(words.hashes), len(text) - len(words.hashes)
-                spelled = tree.value.score(words)
-                if tokens:
-                    spelled = log_sum(n[at], np.log10(max(1, kinds)) + spelled) - np.log10(tokens + kinds)
-                context = np.where(before == EDGE, texts, n[seen(before)])
-                weight = CONTEXT_WEIGHT + 0.5 * context**0.75
-                alone = np.concatenate([spelled, np.full(ends, last)])
-                mixed = log_sum(n[seen(pair)], np.log10(weight) + alone) - np.log10(context + weight)
-                sums = [per_text(x, words.starts, words.offsets) for x in (n[at] > 0, chance[at])]
-                size = np.diff(np.searchsorted(words.starts, words.offsets)) + 1
-                made.append(pa.table({
-                    "doc_id": block.ids.slice(words.first, len(size)),
-                    "n_tokens": size,
-                    "n_known": sums[0].astype(np.int64) + (texts > 0),
-                    "train_tokens": np.full(len(size), tokens),
-                    "base_score": sums[1] + end,
-                    "score": np.bincount(text, mixed, ends),
-                }))
-        return pa.concat_tables(made)
+        size, known, base = [], [], []
+        for word, starts, part in hashed:
+            at = np.searchsorted(key, word)
+            size.append(np.diff(np.searchsorted(starts, part.offsets)) + 1)
+            known.append(per_text(n[at] > 0, starts, part.offsets) + (texts > 0))
+            base.append(per_text(chance[at], starts, part.offsets) + end)
+        size = np.concatenate(size)
+        return pa.table({
+            "doc_id": block.ids,
+            "n_tokens": size,
+            "n_known": np.concatenate(known).astype(np.int64),
+            "train_tokens": np.full(len(size), tokens),
+            "base_score": np.concatenate(base),
+            "score": sums,
+        })
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return blocks.groupBy("block").cogroup(counts.select("pool", "block", "n").groupBy("block")).applyInArrow(score, schema)
+    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, schema)
 
 
 def score_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ LOWER[65:91] += 32
 _RANDOM = np.random.default_rng(20)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
+_MIXER = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
@@ -134,7 +135,15 @@ def window_hash(prefix: np.ndarray, length: int) -> np.ndarray:
 
 def mix(h: np.ndarray) -> np.ndarray:
     h = h ^ (h >> np.uint64(32))
-    h *= np.uint64(0xD6E8FEB86659FD93)
+    h *= np.uint64(_MIXER)
+    h ^= h >> np.uint64(32)
+    return h
+
+
+def unmix(h: np.ndarray) -> np.ndarray:
+    """The numbers that :func:`mix` turned into these."""
+    h = h ^ (h >> np.uint64(32))
+    h *= np.uint64(pow(_MIXER, -1, 2**64))
     h ^= h >> np.uint64(32)
     return h
 
