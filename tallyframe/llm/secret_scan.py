@@ -4,8 +4,9 @@ Three patterns find the formats (assignments to password-like names, access key
 ids, long hex strings). The entropy scan then slides a window over every other
 long unbroken string and keeps the stretches where the window's Shannon entropy
 reaches the limit of its character class. An allow-list takes out harmless
-strings that look random, such as UUIDs and documented example keys; what stands
-beside them, or beside a known format, is scanned all the same.
+strings that look random, such as UUIDs and documented example keys, and plain words
+and numbers between separators are no keys, so links, paths and file names are left
+alone; what stands beside any of these, or beside a known format, is scanned all the same.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 SEPARATORS = "+/_=-"
+PIECE = re.compile(r"[^+/_=-]+")
+# Numbers, and words in one case or in camel case with a short number behind: links, paths and file names are made of them.
+PLAIN = re.compile(r"[0-9]+|(?:[A-Z]+|[a-z]*(?:[A-Z][a-z]{2,}+)*+)[0-9]{0,4}")
+# Most characters of plain pieces and separators inside one key.
+GAP = 5
 WINDOW = 20
 # Character classes, narrowest first, with the bits of entropy a window must reach.
 CLASSES = ((re.compile(r"[0-9A-Fa-f-]+"), 3.0), (re.compile(r"[A-Za-z0-9]+"), 3.6), (re.compile(r".+"), 3.7))
@@ -87,6 +93,23 @@ def unexplained(text: str, start: int, end: int, known: list[tuple[int, int]]) -
     yield start, end
 
 
+def unnamed(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The stretches of a candidate outside its plain words and numbers.
+
+    Short plain pieces between two others stay: random keys may hold separators.
+    """
+    first = last = -1
+    for m in PIECE.finditer(text, start, end):
+        if PLAIN.fullmatch(m[0]):
+            continue
+        if first >= 0 and m.start() - last > GAP:
+            yield first, last
+            first = -1
+        first, last = (m.start() if first < 0 else first), m.end()
+    if first >= 0:
+        yield first, last
+
+
 def secret_spans(text: str, allowed: re.Pattern[str]) -> list[tuple[int, str, int]]:
     """``(start, kind, end)`` of every secret, in code points, by start and then kind."""
     found = []
@@ -99,7 +122,7 @@ def secret_spans(text: str, allowed: re.Pattern[str]) -> list[tuple[int, str, in
     for m in CANDIDATE.finditer(text):
         inside = [(a, b) for a, b in known if a < m.end() and m.start() < b]
         inside += [x.span() for x in allowed.finditer(text, *m.span()) if x[0]]
-        for start, end in unexplained(text, *m.span(), inside):
+        for start, end in (x for rest in unexplained(text, *m.span(), inside) for x in unnamed(text, *rest)):
             string = text[start:end]
             # Words and numbers are no keys: a key mixes letters and digits.
             if len(string) < WINDOW or not any(c.isdigit() for c in string) or not any(c.isalpha() for c in string):

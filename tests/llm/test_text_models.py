@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from functools import cache
 from itertools import product
 from zlib import crc32
 
@@ -52,6 +53,35 @@ def test_language_model_is_the_same_however_texts_are_dealt(spark, documents, tm
     assert all(math.isclose(one[i], many[i], rel_tol=1e-6) for i in one)
 
 
+def test_suffix_tree_equals_one_grown_context_by_context(spark, documents, tmp_path):
+    rng = random.Random(7)
+    stems = [sentence(rng, 1, "abé") for _ in range(12)]
+    texts = [None, "", " \t", "x\n\nY "] + [" ".join(rng.choices(stems, k=rng.randint(1, 30))) for _ in range(60)]
+    depth, follows, windows = suffix_tree.DEPTH, {}, []
+    for i, text in enumerate(texts):
+        read = "".join(w + " " for w in re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())).encode() + b"\n"
+        whole = bytes(depth - 1) + b"\n" + read
+        windows.append([(whole[j : j + depth], whole[j + depth]) for j in range(len(read))])
+        for before, symbol in windows[-1] if crc32(str(i).encode()) % 5 != 1 else ():
+            for d in range(depth + 1):
+                follows.setdefault(before[depth - d :], Counter())[symbol] += 1
+
+    @cache
+    def chance(context, symbol):
+        above = chance(context[1:], symbol) if context else 1 / 256
+        seen = follows.get(context, Counter())
+        total, kinds = sum(seen.values()), len(seen)
+        gain = 0.0
+        for x, n in seen.items():
+            shorter = chance(context[1:], x) if context else 1 / 256
+            gain += n * math.log((n - 1 + kinds * shorter) / (total - 1 + kinds) / shorter)
+        return (seen[symbol] + kinds * above) / (total + kinds) if gain >= suffix_tree.DIVERGENCE or not context else above
+
+    rows = {r.doc_id: r.score for r in suffix_tree.score_texts(spark, documents(texts, tmp_path)).collect()}
+    for i, pairs in enumerate(windows):
+        assert math.isclose(rows[i], sum(math.log10(chance(*x)) for x in pairs), rel_tol=1e-5)
+
+
 def test_held_out_languages(spark, documents, tmp_path):
     rng = random.Random(6)
     letters = {"aa": "abcdefg", "bb": "efghijk", "cc": "абвгдеж"}
