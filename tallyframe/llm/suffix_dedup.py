@@ -171,15 +171,20 @@ def _repeats(spark: SparkSession, blocks: DataFrame, length: int, largest: int)
             again = repeated(block.data, starts, length)
             cuts = np.searchsorted(owner, np.arange(len(first) + 1))
             text = np.searchsorted(block.offsets, first, "right") - 1
-            for settled in (True, False):
-                a, b, bucket = deal(block, starts, again if settled else ~again, cuts, key, crowded & (not settled), length)
-                rows, begin, many = owner[a], starts[a], b - a
-                ids = block.ids.take(pa.array(text[rows]))
-                body = pa.nulls(len(a), pa.binary()) if settled else _binary(block.data, begin, many + length - 1)
-                made.append(pa.table({
-                    "key": bucket.view(np.int64), "unknown": ids.is_null(), "doc_id": ids,
-                    "block": np.full(len(a), block.key), "start": begin, "stop": begin + many, "text": body,
-                }))
+            done = starts[again]
+            gap = np.flatnonzero(np.diff(done) != 1)
+            begin, n = np.append(done[:1], done[gap + 1]), len(gap) + (len(done) > 0)
+            made.append(pa.table({
+                "key": pa.nulls(n, pa.int64()), "unknown": pa.nulls(n, pa.bool_()), "doc_id": pa.nulls(n, pa.int64()),
+                "block": np.full(n, block.key), "start": begin, "stop": np.append(done[gap], done[-1:]) + 1, "text": pa.nulls(n, pa.binary()),
+            }))
+            a, b, bucket = deal(block, starts, ~again, cuts, key, crowded, length)
+            begin, many = starts[a], b - a
+            ids = block.ids.take(pa.array(text[owner[a]]))
+            made.append(pa.table({
+                "key": bucket.view(np.int64), "unknown": ids.is_null(), "doc_id": ids,
+                "block": np.full(len(a), block.key), "start": begin, "stop": begin + many, "text": _binary(block.data, begin, many + length - 1),
+            }))
         return pa.concat_tables(made)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
