@@ -125,7 +125,8 @@ def near_words(words: DataFrame) -> DataFrame:
     keyed = keyed.withColumn("key", F.xxhash64("key"))
     one = keyed.where("pivot").drop("pivot")
     other = keyed.where("not pivot").select("key", *[F.col(c).alias(f"other_{c}") for c in ("word", "n", "last")])
-    met = one.join(other, "key").where("last < other_last or (last = other_last and word < other_word)")
+    # Each word has some dozen keys, which Spark cannot foresee: it would take them for a table small enough to broadcast.
+    met = one.join(other.hint("merge"), "key").where("last < other_last or (last = other_last and word < other_word)")
     pairs = met.where("levenshtein(word, other_word, 1) = 1").select("word", "n", "other_word", "other_n").distinct()
     there = F.struct("word", F.col("other_word").alias("near"), F.col("other_n").alias("near_n"))
     back = F.struct(F.col("other_word").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
@@ -144,9 +145,9 @@ def roots(spark: SparkSession, forms: DataFrame) -> DataFrame:
         root.write.parquet(folder)
         root = spark.read.parquet(folder)
         onward = root.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        if root.join(onward, "root", "left_semi").isEmpty():
+        if root.join(onward.hint("merge"), "root", "left_semi").isEmpty():
             return root
-        root = root.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
+        root = root.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"))
 
 
 def group_variants(spark: SparkSession, words: DataFrame, dominance: int = DOMINANCE) -> DataFrame:
@@ -165,7 +166,7 @@ def group_variants(spark: SparkSession, words: DataFrame, dominance: int = DOMIN
     best = F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best")
     found = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
     common = -F.col("best.n") >= dominance * F.col("n")
-    found = words.join(found, "word", "left").select(
+    found = words.join(found.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(common, F.col("best.near")).alias("form"), F.when(common, -F.col("best.n")).alias("form_n"),
     )
@@ -173,7 +174,7 @@ def group_variants(spark: SparkSession, words: DataFrame, dominance: int = DOMIN
     found.write.parquet(folder)
     found = spark.read.parquet(folder)
     ends = roots(spark, found.where("form is not null"))
-    return found.join(ends, "word", "left").select(
+    return found.join(ends.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 

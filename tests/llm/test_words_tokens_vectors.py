@@ -30,6 +30,14 @@ def test_near_words_equal_all_pairs(spark):
     assert found == sorted((a, b) for a in words for b in words if edits(a, b) == 1)
 
 
+def test_word_keys_are_never_broadcast(spark, tmp_path, capsys):
+    # The table of words is small enough to broadcast, but that of their keys is many times larger.
+    spark.createDataFrame([("letter", 9), ("leter", 3)], "word string, n bigint").write.parquet(str(tmp_path / "words"))
+    spelling.near_words(spark.read.parquet(str(tmp_path / "words"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_forms_and_roots(spark):
     counts = [("colour", 100), ("color", 40), ("colr", 9), ("coolr", 3), ("colours", 60), ("lonely", 5), ("cloor", 7)]
     rows = {r.word: tuple(r)[1:] for r in spelling.group_variants(spark, spark.createDataFrame(counts, "word string, n bigint")).collect()}
