@@ -43,6 +43,15 @@ BROADCAST_KEY_LIMIT = 2_000_000
 PARTITION_FILTER_LIMIT = 10_000
 
 
+def together(rows: DataFrame) -> DataFrame:
+    """The rows of each log partition in one task, or in a few where they are many.
+
+    Otherwise each task would write a file into each partition, and the number of
+    files would grow with the product of both.
+    """
+    return rows.hint("rebalance", BUCKET)
+
+
 def append_new_versions(
     spark: SparkSession,
     batch: DataFrame,
@@ -81,6 +90,8 @@ def append_new_versions(
         if batch_keys.limit(broadcast_key_limit + 1).count() <= broadcast_key_limit:
             known = known.join(F.broadcast(batch_keys), list(key), "left_semi")
         incoming = incoming.join(known, [*key, *FINGERPRINT], "left_anti")
+    if bucket is not None:
+        incoming = together(incoming)
     observation = Observation("appended")
     writer = incoming.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if bucket is not None:
@@ -123,7 +134,7 @@ def refresh_partitions(
         return
     if buckets is not None:
         log = log.where(F.col(BUCKET).isin(buckets))
-    rows = derive(log.drop(*FINGERPRINT))
+    rows = together(derive(log.drop(*FINGERPRINT)))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         BUCKET
     ).parquet(table_path)

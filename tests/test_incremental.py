@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from pathlib import Path
 import datetime as dt
 
 from tallyframe.plans.banking.booking import book_entries, booked_ledger, quarantined_entries
@@ -133,3 +134,20 @@ def test_catalog_table_keeps_deletions(spark, tmp_path):
     for batch in (newer, older, newer):
         merge_catalog_changes_into_table(spark, batch, folder)
     assert sorted((r[0], r[3]) for r in catalog_table(spark, folder).collect()) == [(1, 12), (300_000, 9)]
+
+
+def test_one_file_for_each_range_of_orders(spark, tmp_path):
+    # However many tasks a batch has, they do not each write a file into every range.
+    kept = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lines = spark.range(600).selectExpr(
+            "id * 500 AS order_id", "1 AS line_no", "date'2024-05-01' AS order_date", "'C1' AS customer_id", "'North' AS region",
+            "'Lamp' AS product", "1 AS quantity", "2 AS price", "timestamp'2024-05-02 00:00:00' AS loaded_at",
+        )
+        inc.merge_sales_batch_into_table(spark, lines, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", kept)
+    for folder in inc.sales_folders(str(tmp_path)).values():
+        assert len(list(Path(folder).glob("*/*.parquet"))) in (0, 3)
+    assert inc.current_sales_table(spark, str(tmp_path)).count() == 600
