@@ -6,7 +6,8 @@ moves any more, each group becomes one node of a smaller graph and the same is d
 there, so groups of any size are found. Links count the same in both directions.
 
 A round is joins and sums that Spark combines before they are exchanged, so a
-user with very many links is never one task's work. Each round is written.
+user with very many links is never one task's work. Each round is written. Joins merge
+sorted partitions: broadcast, each round would send tables of all nodes to the driver.
 """
 
 from __future__ import annotations
@@ -34,12 +35,12 @@ def moved_nodes(spark: SparkSession, links: DataFrame, rounds: int, least_moved:
     for turn in range(rounds):
         totals = places.groupBy("group").agg(F.sum("degree").alias("total"))
         near = places.select(F.col("node").alias("neighbor"), "group")
-        toward = links.where("node <> neighbor").join(near, "neighbor").groupBy("node", "group").agg(F.sum("weight").alias("inward"))
+        toward = links.where("node <> neighbor").join(near.hint("merge"), "neighbor").groupBy("node", "group").agg(F.sum("weight").alias("inward"))
         # A node may always stay where it is, even without a link there.
         staying = places.select("node", "group", F.lit(0).cast("bigint").alias("inward"))
         choices = toward.unionByName(staying).groupBy("node", "group").agg(F.sum("inward").alias("inward"))
         own = places.select("node", "degree", F.col("group").alias("now"))
-        choices = choices.join(own, "node").join(totals, "group")
+        choices = choices.join(own.hint("merge"), "node").join(totals.hint("merge"), "group")
         stays = F.col("group") == F.col("now")
         others = F.col("total") - F.when(stays, F.col("degree")).otherwise(0)
         gain = F.col("inward") * F.lit(whole) - F.col("degree") * others
@@ -71,10 +72,10 @@ def dense_groups(spark: SparkSession, edges: DataFrame, rounds: int = 12, least_
         moved = moved_nodes(spark, links, rounds, least_moved)
         before, count = count, moved.select("group").distinct().count()
         onward = moved.select(F.col("node").alias("group"), F.col("group").alias("next"))
-        groups = _kept(spark, groups.join(onward, "group").select("node", F.col("next").alias("group")))
+        groups = _kept(spark, groups.join(onward.hint("merge"), "group").select("node", F.col("next").alias("group")))
         ends = onward.select(F.col("group").alias("neighbor"), F.col("next").alias("to"))
-        links = links.join(onward.withColumnRenamed("group", "node"), "node").join(ends, "neighbor")
+        links = links.join(onward.withColumnRenamed("group", "node").hint("merge"), "node").join(ends.hint("merge"), "neighbor")
         links = links.groupBy(F.col("next").alias("node"), F.col("to").alias("neighbor")).agg(F.sum("weight").alias("weight"))
         links = _kept(spark, links)
     names = groups.groupBy("group").agg(F.min("node").alias("name"))
-    return groups.join(names, "group").select("node", F.col("name").alias("group"))
+    return groups.join(names.hint("merge"), "group").select("node", F.col("name").alias("group"))

@@ -19,14 +19,14 @@ def friend_groups(spark: SparkSession, connections: DataFrame) -> DataFrame:
     """
     edges = undirected_edges(connections)
     groups = dense_groups(spark, edges)
-    users = graph_nodes(connections).join(groups.withColumnRenamed("node", "user_id"), "user_id", "left")
+    users = graph_nodes(connections).join(groups.withColumnRenamed("node", "user_id").hint("merge"), "user_id", "left")
     users = users.select("user_id", F.coalesce("group", "user_id").alias("group_id"))
     there = groups.select(F.col("node").alias("neighbor"), F.col("group").alias("other"))
-    friends = adjacency(edges).join(groups, "node").join(there, "neighbor").groupBy(F.col("node").alias("user_id")).agg(
+    friends = adjacency(edges).join(groups.hint("merge"), "node").join(there.hint("merge"), "neighbor").groupBy(F.col("node").alias("user_id")).agg(
         F.count(F.lit(1)).alias("friends"), F.count_if(F.col("group") == F.col("other")).alias("friends_in_group")
     )
     sizes = users.groupBy("group_id").agg(F.count(F.lit(1)).alias("members"))
-    return users.join(sizes, "group_id").join(friends, "user_id", "left").select(
+    return users.join(sizes.hint("merge"), "group_id").join(friends.hint("merge"), "user_id", "left").select(
         "user_id", "group_id", "members", F.coalesce("friends", F.lit(0)).alias("friends"),
         F.coalesce("friends_in_group", F.lit(0)).alias("friends_in_group"),
     )

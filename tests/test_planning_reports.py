@@ -12,6 +12,7 @@ from itertools import combinations
 import pytest
 from compare import assert_same_rows, duckdb_for, duckdb_rows, spark_rows
 
+from tallyframe.operators import communities
 from tallyframe.plans.oracle import load_sql
 from tallyframe.plans.sales import cleaning, discounts, recommendations, retention
 from tallyframe.plans.sensors import alignment
@@ -128,3 +129,17 @@ def test_circles_are_split_where_few_links_lead_across(spark):
     found = circles.friend_groups(spark, spark.createDataFrame(links, "src bigint, dst bigint")).collect()
     assert {r.user_id: r.group_id for r in found} == {u: u - u % 10 for u in [*range(6), *range(10, 16), *range(20, 26)]} | {99: 99}
     assert {r.user_id: (r.members, r.friends, r.friends_in_group) for r in found if r.user_id in (10, 99)} == {10: (6, 7, 5), 99: (1, 0, 0)}
+
+
+def test_circles_broadcast_no_table_of_users(spark, monkeypatch, capsys):
+    written = communities._kept
+
+    def shown(session, df):
+        df.explain()
+        return written(session, df)
+
+    monkeypatch.setattr(communities, "_kept", shown)
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4)], "a bigint, b bigint")
+    communities.dense_groups(spark, edges, 2).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
