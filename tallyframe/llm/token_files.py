@@ -16,17 +16,20 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import SPACE, documents, per_text, runs, slices, spread, utf8
+from tallyframe.llm.text import LOWER, SPACE, documents, per_text, runs, slices, spread, utf8
 from tallyframe.session import fresh_folder
 from tallyframe.sources.tables import read_table
 
@@ -34,9 +37,27 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 LENGTH = 2048
 BATCH_SEQUENCES = 64
-# Texts are encoded in slices of this many bytes, each of their distinct words once.
+# Texts are encoded in slices of this many bytes, each of their distinct pieces once.
 SLICE_BYTES = 4 << 20
-KNOWN_WORDS = 300_000
+# Remembered text of pieces, over a million of usual length; beyond it, a process starts anew.
+KNOWN_BYTES = 24 << 20
+
+# How the vocabulary's tokenizer takes words apart, and the same by kinds of bytes: two
+# neighbours are cut only where no match can reach over them, whatever stands around.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+UNSURE, LETTER, DIGIT, SIGN, QUOTE = range(5)
+KIND = np.full(256, UNSURE, np.uint8)
+KIND[:128] = SIGN
+KIND[[*range(65, 91), *range(97, 123)]] = LETTER
+KIND[48:58] = DIGIT
+KIND[ord("'")] = QUOTE  # may belong to the letters after it
+KIND[ord("|")] = UNSURE  # marks such as <|endoftext|> stay whole
+APART = np.zeros((5, 5), bool)
+APART[LETTER, [DIGIT, SIGN, QUOTE]] = APART[DIGIT, [LETTER, DIGIT, SIGN, QUOTE]] = True
+APART[SIGN, [LETTER, DIGIT]] = APART[QUOTE, DIGIT] = True
+# First bytes of two-byte letters: accented Latin and Cyrillic.
+LETTER_LEAD = np.zeros(256, bool)
+LETTER_LEAD[[0xC3, 0xD0, 0xD1]] = True
 
 
 class SequenceWriter:
@@ -117,10 +138,12 @@ class SequenceFile:
 
 
 class Encoder:
-    """Token ids of texts; remembers the words met so far.
+    """Token ids of texts; remembers the pieces met so far.
 
     The tokenizer drops white space and never joins what it separates, so a word
-    has the same ids wherever it stands.
+    has the same ids wherever it stands. Where it also takes letters, digits and
+    other signs apart (``PIECES``), so do we: there are far fewer distinct pieces
+    than words, and only those new to this process are given to the tokenizer.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -128,34 +151,68 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
+        settings = json.loads(vocabulary)
+        steps = json.dumps([settings["normalizer"], settings["pre_tokenizer"]])
+        marks = [token["content"] for token in settings["added_tokens"]]
+        self.cuts_words = json.dumps(PIECES) in steps and "Lowercase" in steps and all(re.fullmatch(r"<\|[a-z]+\|>", x) for x in marks)
+        self._forget()
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and how many each has."""
-        data, offsets = utf8(texts)
-        first = np.zeros(len(data), bool)
-        first[runs(~SPACE[data], offsets)[0]] = first[offsets[:-1][np.diff(offsets) > 0]] = True
-        starts = np.flatnonzero(first)
+        data, starts, offsets = self._pieces(*utf8(texts))
         ends = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
-        words = pa.LargeStringArray.from_buffers(len(starts), ends, pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
-        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [word for word in distinct if word not in self.known]
-        for i in range(0, len(new), 20_000):
-            # One call for many words: each id comes with the number of its word.
-            some = new[i : i + 20_000]
-            made = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(made.word_ids, np.int64), minlength=len(some))
-            body, cuts = np.array(made.ids, np.uint32).tobytes(), (np.cumsum(sizes) * 4).tolist()
-            self.known.update(zip(some, map(body.__getitem__, map(slice, [0, *cuts[:-1]], cuts)), strict=True))
-        pieces = [self.known[word] for word in distinct]
-        flat = np.frombuffer(b"".join(pieces), np.uint32)
-        counts = np.array([len(x) for x in pieces], np.int64) // 4
-        sizes = per_text(counts[which], starts, offsets)
-        ids = flat[spread((np.cumsum(counts) - counts)[which], counts[which])]
+        pieces = pa.LargeStringArray.from_buffers(len(starts), ends, pa.py_buffer(data)).dictionary_encode()
+        if self.known.nbytes > KNOWN_BYTES:
+            self._forget()
+        at = pc.index_in(pieces.dictionary, self.known)
+        new, before = at.is_null(), len(self.known)
+        self._learn(pieces.dictionary.filter(new))
+        at = at.fill_null(0).to_numpy().copy()
+        at[new.to_numpy(zero_copy_only=False)] = np.arange(before, len(self.known))
+        which = at[pieces.indices.to_numpy()]
+        counts = self.sizes[which]
+        sizes = per_text(counts, starts, offsets)
+        ids = self.ids[spread((np.cumsum(self.sizes) - self.sizes)[which], counts)]
         return np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
 
+    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts without white space, where each piece starts in them, and where each text does."""
+        inside = ~SPACE[data]
+        first = np.zeros(len(data), bool)
+        first[runs(inside, offsets)[0]] = True
+        first, data = first[inside], data[inside]
+        offsets = np.concatenate([[0], np.cumsum(inside)])[offsets]
+        if self.cuts_words and len(data):
+            kind = KIND[data]
+            lead = np.flatnonzero(LETTER_LEAD[data])
+            lead = lead[(data[lead] != 0xC3) | (data[lead + 1] & 0xDF != 0x97)]  # not the signs for times and divided by
+            kind[lead] = kind[lead + 1] = LETTER
+            first[1:] |= APART[kind[:-1], kind[1:]]
+            # Case makes no difference to the ids, but some accents join the small letter alone.
+            capitals = np.flatnonzero(first & (np.append(data[1:], 0) < 0x80))
+            data[capitals] = LOWER[data[capitals]]
+        return data, np.flatnonzero(first), offsets
+
+    def _learn(self, new: pa.Array) -> None:
+        made = [(self.ids, self.sizes)]
+        for i in range(0, len(new), 20_000):
+            # One call for many pieces: each id comes with the number of its piece.
+            some = new[i : i + 20_000].to_pylist()
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            made.append((np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))))
+        self.ids, self.sizes = (np.concatenate(x) for x in zip(*made, strict=True))
+        self.known = pa.concat_arrays([self.known, new])
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+
+@lru_cache(maxsize=1)
+def encoder(vocabulary: str) -> Encoder:
+    """One encoder for all tasks of a process, so that later tasks know the pieces of earlier ones."""
+    return Encoder(vocabulary)
+
 
 def write_sequences(docs: DataFrame, folder: str, vocabulary: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
     """Encode all texts and write their ids to Arrow files in ``folder``; one row ``(part, file, first, documents, tokens)`` a file.
@@ -170,7 +227,7 @@ def write_sequences(docs: DataFrame, folder: str, vocabulary: str, length: int =
         shared = docs.sparkSession.sparkContext.broadcast(stream.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(shared.value)
+        encode = encoder(shared.value)
         narrow = encode.tokenizer.get_vocab_size() <= 1 << 16
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pytest
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from tallyframe.llm import spelling, token_files, whitening
 
@@ -61,11 +63,13 @@ def test_words_of_odd_documents(spark, odd_documents):
     assert spelling.group_variants(spark, spelling.count_words(places.limit(0))).count() == 0
 
 
-def encoded(text: str | None) -> list[int]:
-    from tokenizers import Tokenizer
+@cache
+def whole_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(token_files.vocabulary_path())
+
 
-    tokenizer = Tokenizer.from_file(token_files.vocabulary_path())
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, token_files.END_ID]
+def encoded(text: str | None) -> list[int]:
+    return [*whole_tokenizer().encode(text or "", add_special_tokens=False).ids, token_files.END_ID]
 
 
 def test_token_files_round_trip(spark, odd_documents, tmp_path):
@@ -115,6 +119,53 @@ def test_words_alone_have_the_ids_of_whole_texts():
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [encoded(t) for t in texts]
 
 
+def test_pieces_alone_have_the_ids_of_whole_texts(monkeypatch):
+    """Made-up texts of signs beside which a cut or a small letter could change the ids."""
+    rng = random.Random(2)
+    bits = [*"aHTsZ59',.|<>_!\"", "'S", "'re", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "endoftext", " ", "\x00", "\x1c", "\x85"]
+    bits += [*"éÉ×÷ßÿжЖ漢٣²İ\u00a0\u2003\u0301\u0331\u0338\u212a", "\U0001f600", "h\u0331", "H\u0331", "=\u0338", "T\u0308"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(1, 12))) for _ in range(20_000)]
+    with open(token_files.vocabulary_path(), encoding="utf-8") as stream:
+        vocabulary = stream.read()
+    encode, tokenizer = token_files.Encoder(vocabulary), Tokenizer.from_str(vocabulary)
+    monkeypatch.setattr(token_files, "KNOWN_BYTES", 1_000)  # each part of the texts starts anew
+    found = []
+    for start in range(0, len(texts), 5_000):
+        ids, sizes = encode(pa.array(texts[start : start + 5_000]), token_files.END_ID)
+        found += [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
+    want = [[*x.ids, token_files.END_ID] for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [t for t, x, y in zip(texts, found, want, strict=True) if x != y] == []
+
+
+def test_words_stay_whole_for_other_tokenizers():
+    """This made-up vocabulary has tokens of letters and signs together."""
+    model = models.BPE({"a": 0, ",": 1, "a,": 2, "A": 3}, [("a", ",")])
+    tokenizer = Tokenizer(model)
+    tokenizer.normalizer, tokenizer.pre_tokenizer = normalizers.NFC(), pre_tokenizers.WhitespaceSplit()
+    ids, sizes = token_files.Encoder(tokenizer.to_str())(pa.array(["a, a", "A,"]), 9)
+    assert (ids.tolist(), sizes.tolist()) == ([2, 0, 9, 3, 1, 9], [3, 3])
+
+
+def test_each_piece_is_given_to_the_tokenizer_once():
+    with open(token_files.vocabulary_path(), encoding="utf-8") as stream:
+        encode = token_files.Encoder(stream.read())
+    given = []
+
+    class Listening:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode(self, pieces, **options):
+            given.extend(pieces)
+            return self.tokenizer.encode(pieces, **options)
+
+    encode.tokenizer = Listening(encode.tokenizer)
+    for texts in (["Word word, (word)", "word's élan, 42 24"], ["élan. Word!", "word 4242"]):
+        ids, sizes = encode(pa.array(texts), token_files.END_ID)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [encoded(t) for t in texts]
+    assert sorted(given) == sorted(["word", ",", "(", ")", "'s", "élan", "4", "2", ".", "!"])
+
+
 def test_no_files_for_no_documents(spark, odd_documents, tmp_path):
     files = token_files.write_sequences(odd_documents.limit(0), str(tmp_path / "tokens"), token_files.vocabulary_path())
     assert token_files.read_sequences(files).count() == 0
