Sales upsert: each batch is read once per merge

Symptom: sales_incremental_upsert read 189 million rows to merge 2 million sales lines in 16 merges.
Evidence: Each merge computed its batch again from the source for the order ranges it touches (twice), for the number of its keys, for the keys to broadcast and for the append.
Fix: A merge keeps its batch on the executors' disks until it is appended, and lists the order ranges once; a batch that the caller has cached stays as it is.
Effect: at 1 GB of input CPU 3385 -> 3244 s, shuffle 33.41 -> 32.93 GB, spill 0.00 -> 0.00 GB, read 27.60 -> 15.75 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 16487 -> 15754 s, shuffle 207.19 -> 204.32 GB, spill 0.00 -> 0.00 GB, read 154.26 -> 91.88 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 3258 -> 3112 s, shuffle 28.00 -> 27.52 GB, spill 0.00 -> 0.00 GB, read 27.07 -> 15.33 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -26,6 +26,7 @@ from tallyframe.operators.dedup import latest_per_key_checked
 from tallyframe.sources.change_log import (
     BUCKET,
     append_new_versions,
+    kept_on_disk,
     log_rows,
     refresh_partitions,
     touched_buckets,
@@ -47,10 +48,10 @@ def _line_bucket():
     return F.floor(F.col("order_id") / F.lit(ORDERS_PER_PARTITION))
 
 
-def merge_sales_batch(spark: SparkSession, batch: DataFrame, log_path: str) -> int:
+def merge_sales_batch(spark: SparkSession, batch: DataFrame, log_path: str, touched: list | None = None) -> int:
     """Merge one batch of sales lines into the change log; returns the new versions stored."""
     return append_new_versions(
-        spark, batch.select(*LINE_COLUMNS), log_path, LINE_KEY, bucket=_line_bucket()
+        spark, batch.select(*LINE_COLUMNS), log_path, LINE_KEY, bucket=_line_bucket(), touched=touched
     )
 
 
@@ -67,8 +68,9 @@ def merge_sales_batch_into_table(spark: SparkSession, batch: DataFrame, folder:
     empties and later batches can still resolve them.
     """
     folders = sales_folders(folder)
-    stored = merge_sales_batch(spark, batch, folders["log"])
-    buckets = touched_buckets(batch, _line_bucket())
+    with kept_on_disk(batch.select(*LINE_COLUMNS)) as lines:
+        buckets = touched_buckets(lines, _line_bucket())
+        stored = merge_sales_batch(spark, lines, folders["log"], buckets)
     refresh_partitions(spark, folders["log"], folders["current"], buckets, _latest_state)
     return stored
 

@@ -13,8 +13,10 @@ commits, so a failed or repeated load never leaves half a batch behind.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,22 @@ def together(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", BUCKET)
 
 
+@contextmanager
+def kept_on_disk(batch: DataFrame) -> Iterator[DataFrame]:
+    """The batch, stored on the executors' disks while a merge reads it several times.
+
+    Its source is then read once per merge. A batch the caller has cached stays cached.
+    """
+    own = batch.storageLevel == StorageLevel.NONE
+    if own:
+        batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield batch
+    finally:
+        if own:
+            batch.unpersist()
+
+
 def append_new_versions(
     spark: SparkSession,
     batch: DataFrame,
@@ -59,13 +77,15 @@ def append_new_versions(
     key: Sequence[str],
     broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
     bucket: Column | None = None,
+    touched: list | None = None,
 ) -> int:
     """Append the batch's row versions that the log lacks; returns how many were appended.
 
     ``bucket``, an expression of the key columns (for example ranges of an
     increasing id), partitions the log on disk. The anti-join then reads only
     the log partitions the batch's keys fall in (partition pruning), so a batch
-    of mostly new keys reads a few partitions rather than the whole log.
+    of mostly new keys reads a few partitions rather than the whole log. A caller
+    that knows these partitions (:func:`touched_buckets`) passes them as ``touched``.
 
     Within those partitions the log is first cut down to the batch's keys:
     when the batch has at most ``broadcast_key_limit`` distinct keys they are
@@ -82,8 +102,8 @@ def append_new_versions(
     if log is not None:
         known = log
         if bucket is not None and BUCKET in log.columns:
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().limit(PARTITION_FILTER_LIMIT + 1).collect()]
-            if len(touched) <= PARTITION_FILTER_LIMIT:
+            touched = touched_buckets(batch, bucket) if touched is None else touched
+            if touched is not None:
                 known = known.where(F.col(BUCKET).isin(touched))
         known = known.select(*key, *FINGERPRINT)
         batch_keys = batch.select(*key).distinct()

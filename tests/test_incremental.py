@@ -28,6 +28,17 @@ def _lines(spark):
     return spark.createDataFrame(rows, LINES)
 
 
+def _counting_reads(spark, rows, schema):
+    """The rows as a table, and a counter of how many of them were read from it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(seen), schema), read
+
+
 def _current(spark, log):
     return sorted(tuple(r) for r in inc.current_sales_lines(spark, log).collect())
 
@@ -151,3 +162,24 @@ def test_one_file_for_each_range_of_orders(spark, tmp_path):
     for folder in inc.sales_folders(str(tmp_path)).values():
         assert len(list(Path(folder).glob("*/*.parquet"))) in (0, 3)
     assert inc.current_sales_table(spark, str(tmp_path)).count() == 600
+
+
+def test_sales_merge_reads_its_batch_once(spark, tmp_path):
+    rows = [tuple(r) for r in _lines(spark).collect()]
+    rows += [(4, None, None, "C4", None, "p", 1, 1, _t(4)), (4, None, None, "C4", None, "p", 1, 1, _t(4))]
+    folder = str(tmp_path)
+    inc.merge_sales_batch_into_table(spark, spark.createDataFrame(rows[:3], LINES), folder)
+    batch, read = _counting_reads(spark, rows, LINES)
+    assert inc.merge_sales_batch_into_table(spark, batch, folder) == 5
+    assert read.value == len(rows)
+    got = {(r[0], r[1], r[6]) for r in inc.current_sales_table(spark, folder).collect()}
+    assert got == {(1, 1, 2), (1, 2, 3), (3, 1, None), (4, None, 1)}
+    inc.merge_sales_batch_into_table(spark, batch.limit(0), folder)
+    assert inc.current_sales_table(spark, folder).count() == 4
+
+
+def test_merge_leaves_a_cached_batch_cached(spark, tmp_path):
+    batch = _lines(spark).select(*inc.LINE_COLUMNS).cache()
+    inc.merge_sales_batch_into_table(spark, batch, str(tmp_path))
+    assert batch.storageLevel.useMemory
+    batch.unpersist()
