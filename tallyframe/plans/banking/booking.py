Ledger load: each delivery is read once

Symptom: ledger_idempotent_load read 35.4 million rows to book 0.5 million entries in 12 deliveries.
Evidence: Spark's event log shows five scans of the source for each delivery: for the ranges of entry ids it touches (twice), for the number of its keys, for the keys to broadcast and for the append.
Fix: A delivery is kept on the executors' disks until it is appended, and its ranges of entry ids are listed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1029 -> 999 s, shuffle 5.46 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 4.71 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 3643 -> 3310 s, shuffle 35.68 -> 34.51 GB, spill 0.00 -> 0.00 GB, read 38.68 -> 26.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1155 -> 904 s, shuffle 5.45 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 4.69 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -17,6 +17,7 @@ from tallyframe.plans.banking.ledger import LEDGER_COLUMNS
 from tallyframe.sources.change_log import (
     BUCKET,
     append_new_versions,
+    kept_on_disk,
     log_rows,
     refresh_partitions,
     touched_buckets,
@@ -27,10 +28,10 @@ from tallyframe.sources.change_log import (
 ENTRIES_PER_PARTITION = 1_000_000
 
 
-def book_entries(spark: SparkSession, delivery: DataFrame, log_path: str) -> int:
+def book_entries(spark: SparkSession, delivery: DataFrame, log_path: str, touched: list | None = None) -> int:
     """Record one delivery; returns the number of new row versions stored."""
     return append_new_versions(
-        spark, delivery.select(*LEDGER_COLUMNS), log_path, ["entry_id"], bucket=_entry_bucket()
+        spark, delivery.select(*LEDGER_COLUMNS), log_path, ["entry_id"], bucket=_entry_bucket(), touched=touched
     )
 
 
@@ -57,8 +58,10 @@ def book_entries_into_table(spark: SparkSession, delivery: DataFrame, folder: st
     table flagged, so later reads leave them out without rescanning the log.
     """
     log, table = os.path.join(folder, "entry_versions"), os.path.join(folder, "booked")
-    stored = book_entries(spark, delivery, log)
-    refresh_partitions(spark, log, table, touched_buckets(delivery, _entry_bucket()), _entry_state)
+    with kept_on_disk(delivery.select(*LEDGER_COLUMNS)) as entries:
+        buckets = touched_buckets(entries, _entry_bucket())
+        stored = book_entries(spark, entries, log, buckets)
+    refresh_partitions(spark, log, table, buckets, _entry_state)
     return stored
 
 

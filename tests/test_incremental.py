@@ -183,3 +183,23 @@ def test_merge_leaves_a_cached_batch_cached(spark, tmp_path):
     inc.merge_sales_batch_into_table(spark, batch, str(tmp_path))
     assert batch.storageLevel.useMemory
     batch.unpersist()
+
+
+def test_booking_reads_its_delivery_once(spark, tmp_path):
+    from tallyframe.plans.banking.booking import book_entries_into_table, booked_ledger_table
+
+    rows = [
+        (1, "A", _t(1), 100, "card", None),
+        (2, "A", _t(2), None, "atm", "cash"),
+        (2, "A", _t(2), None, "atm", "cash"),  # exact repeat
+        (3, "B", _t(2), 7, "online", None),
+        (3, "B", _t(2), 7, "online", ""),  # another version: empty text is not null
+    ]
+    folder = str(tmp_path)
+    book_entries_into_table(spark, spark.createDataFrame(rows[:1], LEDGER), folder)
+    delivery, read = _counting_reads(spark, rows, LEDGER)
+    assert book_entries_into_table(spark, delivery, folder) == 3
+    assert read.value == len(rows)
+    assert sorted(tuple(r) for r in booked_ledger_table(spark, folder).collect()) == rows[:2]
+    assert book_entries_into_table(spark, delivery.limit(0), folder) == 0
+    assert booked_ledger_table(spark, folder).count() == 2
