@@ -143,8 +143,8 @@ def updating_aggregate(aggregated: DataFrame, log_path: str, checkpoint_path: st
 def latest_aggregates(spark: SparkSession, log_path: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The newest logged row of every key: the aggregate's current result."""
     log = spark.read.parquet(log_path)
-    newest = log.groupBy(*key).agg(F.max(F.struct("batch", *values)).alias("_row"))
-    return newest.select(*key, *[F.col(f"_row.{v}").alias(v) for v in values])
+    # One max_by for each value, not a maximum of structs: Spark then hashes the rows and need not sort them.
+    return log.groupBy(*key).agg(*[F.max_by(v, "batch").alias(v) for v in values])
 
 
 def stream_daily_revenue(lines: DataFrame, log_path: str, checkpoint_path: str) -> StreamingQuery:

@@ -88,3 +88,18 @@ def test_merge_stream_keeps_current_lines(spark, tmp_path):
         P.run_until_caught_up(P.merge_each_batch(stream, inc.merge_sales_batch, log, ck))
     current = sorted((r["order_id"], r["line_no"], r["quantity"]) for r in inc.current_sales_lines(spark, log).collect())
     assert current == [(1, 1, 2), (1, 2, 5)]
+
+
+def test_newest_logged_rows_are_hashed_and_keep_null_keys_and_values(spark, tmp_path):
+    log, schema = str(tmp_path / "changes"), "caller string, day date, records bigint, voice_seconds bigint, data_kb bigint"
+    day = dt.date(2024, 6, 1)
+    batches = {
+        2: [("A", day, 3, 10, 0), (None, day, 1, 0, 5)],
+        10: [("A", day, 4, None, 0), ("B", None, 1, 7, 0)],  # the newest by number, not by text
+    }
+    for batch, rows in batches.items():
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(log, f"batch={batch}"))
+    newest = P.latest_aggregates(spark, log, P.USAGE_KEY, P.USAGE_VALUES)
+    assert {tuple(r) for r in newest.collect()} == {("A", day, 4, None, 0), (None, day, 1, 0, 5), ("B", None, 1, 7, 0)}
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
